@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from estatelens.operators import aggregates as A
 from estatelens.operators import cleaning as C
+from estatelens.operators import modeling as M
+from estatelens.plans import forecast as F_
 from estatelens.plans import reports as R
 from estatelens.plans.prepare import Preparation, cleaning_audit as _audit, \
     rejected_rows
@@ -121,8 +123,7 @@ def prepare_transactions(spark, folder):
 
 
 def training_features(spark, folder):
-    from estatelens.operators.modeling import training_features as tf
-    return tf(_prepared(spark, folder))
+    return M.training_features(_prepared(spark, folder))
 
 
 def sort_chronologically(spark, folder):
@@ -224,3 +225,98 @@ def approximate_location_medians(spark, folder):
 
 def approximate_yearly_quartiles(spark, folder):
     return A.approximate_yearly_quartiles(_prepared(spark, folder))
+
+
+# --- forecast inputs and models ----------------------------------------------
+
+def _yearly(spark, folder, by=()):
+    return M.yearly_features(_prepared(spark, folder), by)
+
+
+def yearly_features(spark, folder):
+    return _yearly(spark, folder)
+
+
+def segment_yearly_features(spark, folder):
+    return _yearly(spark, folder, ("area_name_en",))
+
+
+def future_features(spark, folder):
+    return M.future_features(_yearly(spark, folder))
+
+
+def correlation_matrix(spark, folder):
+    return M.correlation_matrix(_yearly(spark, folder))
+
+
+def standardized_polynomial_terms(spark, folder):
+    return M.standardized_terms(_yearly(spark, folder))
+
+
+def split_train_test(spark, folder):
+    terms = M.standardized_terms(_yearly(spark, folder))
+    return M.split_train_test(terms).select("year", "is_test", "fold")
+
+
+def _forecast_fit(spark, folder):
+    yearly = _yearly(spark, folder)
+    return M.fit_polynomial_forecast(yearly, M.future_features(yearly))
+
+
+def polynomial_forecast(spark, folder):
+    return F_.forecast_table(_forecast_fit(spark, folder))
+
+
+def residuals(spark, folder):
+    return F_.residual_table(_forecast_fit(spark, folder))
+
+
+def linear_forecast_metrics(spark, folder):
+    return F_.holdout_metrics(F_.residual_table(_forecast_fit(spark, folder)))
+
+
+def coefficient_importance(spark, folder):
+    return F_.importance_table(_forecast_fit(spark, folder))
+
+
+def percent_band(spark, folder):
+    return F_.percent_band(F_.forecast_table(_forecast_fit(spark, folder)))
+
+
+def segment_polynomial_forecast(spark, folder):
+    yearly = _yearly(spark, folder, ("area_name_en",))
+    fit = M.fit_polynomial_forecast(yearly, M.future_features(yearly, ("area_name_en",)),
+                                    ("area_name_en",))
+    return F_.forecast_table(fit, ("area_name_en",))
+
+
+def _comparison(spark, folder, by=()):
+    return M.compare_models(_yearly(spark, folder, by), by)
+
+
+def model_comparison(spark, folder):
+    return F_.metrics_table(_comparison(spark, folder))
+
+
+def cross_validation_scores(spark, folder):
+    return F_.fold_table(_comparison(spark, folder))
+
+
+def forecast_by_model(spark, folder):
+    return F_.forecast_by_model(_comparison(spark, folder))
+
+
+def history_with_forecast(spark, folder):
+    return F_.history_with_forecast(_yearly(spark, folder),
+                                    _comparison(spark, folder))
+
+
+def segment_model_comparison(spark, folder):
+    by = ("property_type_en",)
+    return F_.metrics_table(_comparison(spark, folder, by), by)
+
+
+def transaction_price_model(spark, folder):
+    from estatelens.session import fresh_dir
+    return M.fit_transaction_models(M.training_features(_prepared(spark, folder)),
+                                    fresh_dir(spark, "transaction-price-models"))
