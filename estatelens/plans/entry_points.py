@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import aggregates as A
 from estatelens.operators import cleaning as C
 from estatelens.operators import modeling as M
+from estatelens.plans import deeds as D
 from estatelens.plans import forecast as F_
 from estatelens.plans import reports as R
 from estatelens.plans.prepare import Preparation, cleaning_audit as _audit, \
@@ -250,7 +251,8 @@ def correlation_matrix(spark, folder):
 
 
 def standardized_polynomial_terms(spark, folder):
-    return M.standardized_terms(_yearly(spark, folder))
+    return M.standardized_terms(_yearly(spark, folder)).select(
+        "year", "price_per_sqft", *M.TERM_COLUMNS)
 
 
 def split_train_test(spark, folder):
@@ -320,3 +322,69 @@ def transaction_price_model(spark, folder):
     from estatelens.session import fresh_dir
     return M.fit_transaction_models(M.training_features(_prepared(spark, folder)),
                                     fresh_dir(spark, "transaction-price-models"))
+
+
+# --- deed register -----------------------------------------------------------
+
+def deduplicate_export(spark, folder):
+    from estatelens.session import fresh_dir
+    return D.deduplicate_export(_deeds(spark, folder),
+                                fresh_dir(spark, "deduplicated-deeds"))
+
+
+def apply_amendments(spark, folder):
+    from estatelens.session import fresh_dir
+    return D.merge_amendments(_deeds(spark, folder), _amendments(spark, folder),
+                              fresh_dir(spark, "deed-state"))
+
+
+def amended_yearly_prices(spark, folder):
+    current = D.merge_amendments(_deeds(spark, folder), _amendments(spark, folder))
+    return D.amended_yearly_prices(current)
+
+
+def project_price_summary(spark, folder):
+    return D.project_price_summary(_deeds(spark, folder), _projects(spark, folder))
+
+
+# --- streaming ---------------------------------------------------------------
+
+def load_transactions_incremental(spark, folder):
+    from estatelens.session import fresh_dir
+    from estatelens.streaming import jobs as S
+    run = fresh_dir(spark, "deed-load")
+    table = os.path.join(run, "table")
+    S.load_deeds_incremental(spark, os.path.join(folder, "deeds.parquet"), table,
+                             os.path.join(run, "checkpoint"))
+    return S.read_result(spark, table)
+
+
+def stream_yearly_prices(spark, folder):
+    from estatelens.session import fresh_dir
+    from estatelens.streaming import jobs as S
+    run = fresh_dir(spark, "yearly-prices")
+    table = os.path.join(run, "table")
+    S.stream_yearly_prices(spark, os.path.join(folder, "deeds.parquet"), table,
+                           os.path.join(run, "checkpoint"))
+    return S.read_result(spark, table)
+
+
+def stream_area_price_means(spark, folder):
+    from estatelens.session import fresh_dir
+    from estatelens.streaming import jobs as S
+    run = fresh_dir(spark, "area-means")
+    table = os.path.join(run, "table")
+    S.stream_area_price_means(spark, os.path.join(folder, "deeds.parquet"), table,
+                              os.path.join(run, "checkpoint"))
+    return S.read_result(spark, table)
+
+
+def stream_apply_amendments(spark, folder):
+    from estatelens.session import fresh_dir
+    from estatelens.streaming import jobs as S
+    run = fresh_dir(spark, "deed-state-stream")
+    table = os.path.join(run, "table")
+    S.stream_apply_amendments(spark, os.path.join(folder, "deeds.parquet"),
+                              os.path.join(folder, "deed_amendments.parquet"),
+                              table, os.path.join(run, "checkpoint"))
+    return S.read_deed_state(spark, table)
