@@ -18,9 +18,9 @@ from estatelens.operators import cleaning as C
 from estatelens.operators import modeling as M
 from estatelens.plans import deeds as D
 from estatelens.plans import forecast as F_
+from estatelens.plans import jobs as J
 from estatelens.plans import reports as R
-from estatelens.plans.prepare import Preparation, cleaning_audit as _audit, \
-    rejected_rows
+from estatelens.plans.prepare import Preparation, cleaning_audit as _audit
 from estatelens.sources import read_amendments, read_deeds, read_projects
 
 
@@ -119,8 +119,13 @@ def area_price_features(spark, folder):
         "price_to_area_avg_ratio")
 
 
+def _out(spark, name):
+    from estatelens.session import fresh_dir
+    return fresh_dir(spark, name)
+
+
 def prepare_transactions(spark, folder):
-    return _prepared(spark, folder)
+    return J.run_prepare(_deeds(spark, folder), _out(spark, "prepared"))
 
 
 def training_features(spark, folder):
@@ -128,7 +133,7 @@ def training_features(spark, folder):
 
 
 def sort_chronologically(spark, folder):
-    return R.sort_chronologically(_prepared(spark, folder))
+    return J.run_ordered_export(_prepared(spark, folder), _out(spark, "ordered"))
 
 
 def price_per_sqft(spark, folder):
@@ -136,7 +141,7 @@ def price_per_sqft(spark, folder):
 
 
 def quarantine_rejected_rows(spark, folder):
-    return rejected_rows(_deeds(spark, folder)).select(
+    return J.run_quarantine(_deeds(spark, folder), _out(spark, "quarantine")).select(
         "transaction_id", "instance_date", "reason")
 
 
@@ -151,7 +156,8 @@ def peak_year(spark, folder):
 
 
 def yearly_price_analysis(spark, folder):
-    return R.yearly_price_analysis(_prepared(spark, folder))
+    return J.run_yearly_price_analysis(_prepared(spark, folder),
+                                       _out(spark, "yearly-report"))
 
 
 def segment_yearly_price_analysis(spark, folder):
@@ -167,11 +173,12 @@ def landmark_profile(spark, folder):
 
 
 def mall_analysis(spark, folder):
-    return R.mall_analysis(_prepared(spark, folder))[0]
+    return J.run_mall_analysis(_prepared(spark, folder), _out(spark, "mall-report"))
 
 
 def landmark_analysis(spark, folder):
-    return R.landmark_analysis(_prepared(spark, folder))[0]
+    return J.run_landmark_analysis(_prepared(spark, folder),
+                                   _out(spark, "landmark-report"))
 
 
 def location_overview(spark, folder):
@@ -209,7 +216,7 @@ def describe_numeric(spark, folder):
 
 
 def dataset_summary(spark, folder):
-    return R.dataset_summary(_prepared(spark, folder))[0]
+    return J.run_dataset_summary(_prepared(spark, folder), _out(spark, "summary"))
 
 
 def price_box_summary(spark, folder):
@@ -266,7 +273,8 @@ def _forecast_fit(spark, folder):
 
 
 def polynomial_forecast(spark, folder):
-    return F_.forecast_table(_forecast_fit(spark, folder))
+    return J.run_polynomial_forecast(_prepared(spark, folder),
+                                     _out(spark, "polynomial-forecast"))
 
 
 def residuals(spark, folder):
@@ -297,7 +305,8 @@ def _comparison(spark, folder, by=()):
 
 
 def model_comparison(spark, folder):
-    return F_.metrics_table(_comparison(spark, folder))
+    return J.run_model_comparison(_prepared(spark, folder),
+                                  _out(spark, "model-comparison"))
 
 
 def cross_validation_scores(spark, folder):
@@ -388,3 +397,11 @@ def stream_apply_amendments(spark, folder):
                               os.path.join(folder, "deed_amendments.parquet"),
                               table, os.path.join(run, "checkpoint"))
     return S.read_deed_state(spark, table)
+
+
+def refresh_reports(spark, folder):
+    """Rebuilds every report under ``<shared folder>/reports``; a rerun
+    overwrites the same tables."""
+    from estatelens.session import shared_dir
+    return J.refresh_reports(_deeds(spark, folder),
+                             os.path.join(shared_dir(spark), "reports"))

@@ -99,6 +99,7 @@ def polynomial_forecast_tables(prepared: DataFrame) -> tuple[DataFrame, dict[str
         "percent_band": percent_band(forecast),
         "correlation_matrix": M.correlation_matrix(yearly),
         "price_box_summary": A.box_summary(prepared, ["year"]),
+        "price_box_outliers": A.box_outliers(prepared, kinds=["year"]),
     }
 
 
