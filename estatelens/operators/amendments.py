@@ -36,19 +36,18 @@ def latest_deed_rows(deeds: DataFrame) -> DataFrame:
 
 
 def distinct_amendments(amendments: DataFrame) -> DataFrame:
-    """Redelivered messages (same ``amendment_id``) collapse to one."""
-    cols = [c for c in amendments.columns if c != "amendment_id"]
-    return amendments.groupBy("amendment_id").agg(
-        F.max(F.struct(*[F.col(c) for c in cols])).alias("a")).select(
-        "amendment_id", *[F.col(f"a.{c}").alias(c) for c in cols])
+    """Redelivered messages (identical rows) collapse to one; rows that
+    differ anywhere, even under one ``amendment_id``, stay separate."""
+    return amendments.dropDuplicates()
 
 
 def amendment_effects(amendments: DataFrame) -> DataFrame:
     """Per deed: the last given value of each amendable field among
     corrections, the last cancel/reinstate state, how many distinct
     amendments applied and when the last was recorded. Order is
-    (amended_at, revision, amendment_id)."""
-    order = F.struct("amended_at", "revision", "amendment_id")
+    (amended_at, revision, amendment_id), then the amended values."""
+    order = F.struct("amended_at", "revision", "amendment_id",
+                     *[F.col(c) for c in AMENDABLE])
     kind = F.col("change_kind")
     aggs = [F.max_by(F.col(c), F.when((kind == CORRECTION) & F.col(c).isNotNull(),
                                       order)).alias(f"__new_{c}")
@@ -57,7 +56,7 @@ def amendment_effects(amendments: DataFrame) -> DataFrame:
         F.max_by(kind == CANCELLATION,
                  F.when(kind.isin(CANCELLATION, REINSTATEMENT), order))
         .alias("__cancelled"),
-        F.count(F.lit(1)).cast("int").alias("revision_count"),
+        F.count_distinct("amendment_id").cast("int").alias("revision_count"),
         F.max("amended_at").alias("last_amended_at"),
     ]
     return amendments.groupBy(KEY).agg(*aggs)

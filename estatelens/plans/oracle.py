@@ -87,17 +87,17 @@ filled AS (
     avg(actual_worth) OVER w90 AS aw3, avg(actual_worth) OVER w180 AS aw6,
     avg(price_per_sqm) OVER w90 AS pp3, avg(price_per_sqm) OVER w180 AS pp6
   FROM encoded
-  WINDOW w AS (PARTITION BY property_type_en ORDER BY instance_date, transaction_id
+  WINDOW w AS (PARTITION BY property_type_en ORDER BY @ORDER@
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-         w90 AS (PARTITION BY property_type_en ORDER BY instance_date, transaction_id
+         w90 AS (PARTITION BY property_type_en ORDER BY @ORDER@
                  ROWS BETWEEN 89 PRECEDING AND CURRENT ROW),
-         w180 AS (PARTITION BY property_type_en ORDER BY instance_date, transaction_id
+         w180 AS (PARTITION BY property_type_en ORDER BY @ORDER@
                   ROWS BETWEEN 179 PRECEDING AND CURRENT ROW)),
 lagged AS (
   SELECT *,
     lag(f_aw, 365) OVER o AS l_aw, lag(f_pp, 365) OVER o AS l_pp
   FROM filled
-  WINDOW o AS (PARTITION BY property_type_en ORDER BY instance_date, transaction_id)),
+  WINDOW o AS (PARTITION BY property_type_en ORDER BY @ORDER@)),
 sequenced AS (
   SELECT * EXCLUDE (f_aw, f_pp, l_aw, l_pp, aw3, aw6, pp3, pp6),
     aw3 AS actual_worth_rolling_mean_3m, aw6 AS actual_worth_rolling_mean_6m,
@@ -113,6 +113,16 @@ prepared AS (
 """
 
 
+_SEQUENCE_ORDER = ", ".join(
+    f"{c} NULLS FIRST" for c in (
+        "instance_date", "transaction_id", "received_at", "actual_worth",
+        "price_per_sqm", "trans_group_en", "procedure_name_en", "property_sub_type_en",
+        "property_usage_en", "reg_type_en", "area_name_en", "nearest_landmark_en",
+        "nearest_metro_en", "nearest_mall_en", "procedure_area", "meter_sale_price",
+        "rent_value", "meter_rent_price"))
+PREPARED_CTES = PREPARED_CTES.replace("@ORDER@", _SEQUENCE_ORDER)
+
+
 def with_prepared(tail: str) -> str:
     return f"WITH {PREPARED_CTES.strip()}\n{tail.strip()}"
 
@@ -497,31 +507,40 @@ SELECT transaction_id, instance_date, received_at, copies FROM (
 
 LOAD_TRANSACTIONS_INCREMENTAL = f"SELECT *, {DEED_DATE} AS deed_date FROM deeds"
 
-_CURRENT_STATE = """
+def _null_first(cols):
+    return ", ".join(f"{c} IS NOT NULL, coalesce({c}, {default})"
+                     for c, default in cols)
+
+
+_AMENDABLE_KEY = _null_first((("instance_date", "''"), ("property_type_en", "''"),
+                              ("procedure_area", "0"), ("actual_worth", "0")))
+
+_CURRENT_STATE = f"""
 start AS (
-  SELECT transaction_id, arg_max(instance_date, k) AS instance_date,
-         arg_max(property_type_en, k) AS property_type_en,
-         arg_max(procedure_area, k) AS procedure_area,
-         arg_max(actual_worth, k) AS actual_worth
-  FROM (SELECT *, (received_at, instance_date, property_type_en, procedure_area,
-                   actual_worth) AS k FROM deeds)
-  GROUP BY transaction_id),
+  SELECT transaction_id, s.instance_date, s.property_type_en, s.procedure_area,
+         s.actual_worth
+  FROM (SELECT transaction_id,
+          arg_max({{'instance_date': instance_date, 'property_type_en': property_type_en,
+                   'procedure_area': procedure_area, 'actual_worth': actual_worth}},
+                  (received_at, {_AMENDABLE_KEY})) AS s
+        FROM deeds GROUP BY transaction_id)),
 am AS (
-  SELECT DISTINCT ON (amendment_id) * FROM deed_amendments
+  SELECT *, (amended_at, revision, amendment_id, {_AMENDABLE_KEY}) AS k
+  FROM (SELECT DISTINCT * FROM deed_amendments)
   WHERE transaction_id IN (SELECT transaction_id FROM start)),
 eff AS (
   SELECT transaction_id,
-    arg_max(actual_worth, (amended_at, revision, amendment_id))
+    arg_max(actual_worth, k)
       FILTER (WHERE change_kind = 'correction' AND actual_worth IS NOT NULL) AS n_aw,
-    arg_max(procedure_area, (amended_at, revision, amendment_id))
+    arg_max(procedure_area, k)
       FILTER (WHERE change_kind = 'correction' AND procedure_area IS NOT NULL) AS n_pa,
-    arg_max(property_type_en, (amended_at, revision, amendment_id))
+    arg_max(property_type_en, k)
       FILTER (WHERE change_kind = 'correction' AND property_type_en IS NOT NULL) AS n_pt,
-    arg_max(instance_date, (amended_at, revision, amendment_id))
+    arg_max(instance_date, k)
       FILTER (WHERE change_kind = 'correction' AND instance_date IS NOT NULL) AS n_id,
-    arg_max(change_kind = 'cancellation', (amended_at, revision, amendment_id))
+    arg_max(change_kind = 'cancellation', k)
       FILTER (WHERE change_kind IN ('cancellation', 'reinstatement')) AS cancelled,
-    count(*) AS revision_count, max(amended_at) AS last_amended_at
+    count(DISTINCT amendment_id) AS revision_count, max(amended_at) AS last_amended_at
   FROM am GROUP BY transaction_id),
 current AS (
   SELECT s.transaction_id, coalesce(e.n_id, s.instance_date) AS instance_date,

@@ -29,6 +29,16 @@ from estatelens.sources.tables import REQUIRED_DEED_COLUMNS, require_columns
 
 SEQUENCE_VALUES = ("actual_worth", "price_per_sqm")
 
+# Order of rows within a property type's sequence after the deed date and
+# transaction id: the remaining kept columns, so that the order is total
+# and any engine can reproduce it (nulls first).
+SEQUENCE_ORDER = ("transaction_id", "received_at", "actual_worth", "price_per_sqm",
+                  "trans_group_en", "procedure_name_en", "property_sub_type_en",
+                  "property_usage_en", "reg_type_en", "area_name_en",
+                  "nearest_landmark_en", "nearest_metro_en", "nearest_mall_en",
+                  "procedure_area", "meter_sale_price", "rent_value",
+                  "meter_rent_price")
+
 
 @dataclass
 class Preparation:
@@ -93,7 +103,8 @@ class Preparation:
         """Cleaned rows with the row-sequence features."""
         return sequence_features(
             self.cleaned, group="property_type_en", date="instance_date",
-            order=["transaction_id"], values=list(SEQUENCE_VALUES),
+            order=[c for c in SEQUENCE_ORDER if c in self.cleaned.columns],
+            values=list(SEQUENCE_VALUES),
             block_rows=self.block_rows)
 
     @cached_property

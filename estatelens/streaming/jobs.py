@@ -160,10 +160,11 @@ def _events(deeds: DataFrame, amendments: DataFrame) -> DataFrame:
     d = deeds.select("transaction_id", F.lit("deed").alias("kind"), "received_at",
                      *AMENDABLE, null["long"].alias("amendment_id"),
                      null["int"].alias("revision"), null["ts"].alias("amended_at"),
-                     null["string"].alias("change_kind"))
+                     null["string"].alias("change_kind"), null["string"].alias("note"))
     a = amendments.select("transaction_id", F.lit("amendment").alias("kind"),
                           null["ts"].alias("received_at"), *AMENDABLE,
-                          "amendment_id", "revision", "amended_at", "change_kind")
+                          "amendment_id", "revision", "amended_at", "change_kind",
+                          "note")
     return d.unionByName(a)
 
 
@@ -190,9 +191,9 @@ def current_deed_state(payload: dict) -> dict | None:
         return None
     values = dict(zip(AMENDABLE, deed[1:]))
     cancelled = False
-    amended = sorted(payload["amendments"].items(),
-                     key=lambda kv: (kv[1][0], kv[1][1], int(kv[0])))
-    for _, (at, _rev, kind, *new) in amended:
+    amended = sorted(payload["amendments"].values(),
+                     key=lambda a: (a[0], a[1], a[2], *_order_key(a[4:])))
+    for at, _rev, _id, kind, *new in amended:
         if kind == CORRECTION:
             for c, v in zip(AMENDABLE, new):
                 if v is not None:
@@ -203,7 +204,7 @@ def current_deed_state(payload: dict) -> dict | None:
             cancelled = False
     last = max((a[0] for a in payload["amendments"].values()), default=None)
     return {**values, "is_cancelled": cancelled,
-            "revision_count": len(payload["amendments"]),
+            "revision_count": len({a[2] for a in payload["amendments"].values()}),
             "last_amended_at": None if last is None
             else pd.Timestamp(last * 1000, tz="UTC").tz_localize(None)}
 
@@ -223,9 +224,10 @@ def _update_deed_state(key, batches, state):
                 if old is None or _order_key(cand) > _order_key(old):
                     payload["deed"] = cand
             else:
-                payload["amendments"][str(int(r["amendment_id"]))] = [
-                    _ts(r["amended_at"]), int(r["revision"]), r["change_kind"], *[
-                        vals[AMENDABLE.index(c)] for c in AMENDABLE]]
+                event = [_ts(r["amended_at"]), int(r["revision"]),
+                         int(r["amendment_id"]), r["change_kind"], *vals]
+                # identical redeliveries share one entry
+                payload["amendments"][json.dumps(event + [_nullable(r["note"])])] = event
     state.update((json.dumps(payload),))
     current = current_deed_state(payload)
     if current is not None:
