@@ -123,9 +123,11 @@ def correlation_matrix(yearly: DataFrame, cols: Sequence[str] = (
             corr = safe_divide(F.regr_sxy(ys, xs),
                                F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs)))
             n = F.regr_count(ys, xs)
+            varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
             aggs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                 F.when(n >= 2, F.least(F.greatest(corr, F.lit(-1.0)),
-                                                        F.lit(1.0))).alias("corr")))
+                                 F.when((n >= 2) & varies,
+                                        F.least(F.greatest(corr, F.lit(-1.0)),
+                                                F.lit(1.0))).alias("corr")))
     grouped = yearly.groupBy(*by) if by else yearly.groupBy()
     return grouped.agg(F.array(*aggs).alias("__c")).select(
         *by, F.explode("__c").alias("c")).select(*by, "c.x", "c.y", "c.corr")

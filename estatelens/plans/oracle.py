@@ -448,7 +448,7 @@ _CORR_COLS = ("price_per_sqft", "population_projection", "housing_supply_factor"
 
 CORRELATION_MATRIX = with_prepared(_YEARLY_CTE + " UNION ALL ".join(f"""
 SELECT '{x}' AS x, '{y}' AS y,
-  CASE WHEN count(*) >= 2 AND var_pop({x}) > 0 AND var_pop({y}) > 0
+  CASE WHEN count(*) >= 2 AND min({x}) < max({x}) AND min({y}) < max({y})
        THEN greatest(-1.0, least(1.0, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y}))))
   END AS corr
 FROM yearly WHERE {x} IS NOT NULL AND {y} IS NOT NULL"""
