@@ -155,9 +155,15 @@ def peak_year(spark, folder):
     return A.peak_year(A.yearly_average_price(_prepared(spark, folder)))
 
 
+def _stored(spark, folder, out):
+    """Prepare once into the run's folder and read the stored table back, so
+    a job writing several tables never recomputes the preparation."""
+    return J.run_prepare(_deeds(spark, folder), out)
+
+
 def yearly_price_analysis(spark, folder):
-    return J.run_yearly_price_analysis(_prepared(spark, folder),
-                                       _out(spark, "yearly-report"))
+    out = _out(spark, "yearly-report")
+    return J.run_yearly_price_analysis(_stored(spark, folder, out), out)
 
 
 def segment_yearly_price_analysis(spark, folder):
@@ -173,12 +179,13 @@ def landmark_profile(spark, folder):
 
 
 def mall_analysis(spark, folder):
-    return J.run_mall_analysis(_prepared(spark, folder), _out(spark, "mall-report"))
+    out = _out(spark, "mall-report")
+    return J.run_mall_analysis(_stored(spark, folder, out), out)
 
 
 def landmark_analysis(spark, folder):
-    return J.run_landmark_analysis(_prepared(spark, folder),
-                                   _out(spark, "landmark-report"))
+    out = _out(spark, "landmark-report")
+    return J.run_landmark_analysis(_stored(spark, folder, out), out)
 
 
 def location_overview(spark, folder):
@@ -216,7 +223,8 @@ def describe_numeric(spark, folder):
 
 
 def dataset_summary(spark, folder):
-    return J.run_dataset_summary(_prepared(spark, folder), _out(spark, "summary"))
+    out = _out(spark, "summary")
+    return J.run_dataset_summary(_stored(spark, folder, out), out)
 
 
 def price_box_summary(spark, folder):
@@ -273,8 +281,8 @@ def _forecast_fit(spark, folder):
 
 
 def polynomial_forecast(spark, folder):
-    return J.run_polynomial_forecast(_prepared(spark, folder),
-                                     _out(spark, "polynomial-forecast"))
+    out = _out(spark, "polynomial-forecast")
+    return J.run_polynomial_forecast(_stored(spark, folder, out), out)
 
 
 def residuals(spark, folder):
@@ -305,8 +313,8 @@ def _comparison(spark, folder, by=()):
 
 
 def model_comparison(spark, folder):
-    return J.run_model_comparison(_prepared(spark, folder),
-                                  _out(spark, "model-comparison"))
+    out = _out(spark, "model-comparison")
+    return J.run_model_comparison(_stored(spark, folder, out), out)
 
 
 def cross_validation_scores(spark, folder):
