@@ -44,6 +44,12 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
     return _prep(spark, folder).prepared
 
 
+def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared rows as the reports read them: same rows, without the
+    code, sequence and district columns none of them uses."""
+    return _prep(spark, folder).report_rows
+
+
 # --- row-level cleaning steps ------------------------------------------------
 
 def parse_deed_dates(spark, folder):
@@ -133,11 +139,11 @@ def training_features(spark, folder):
 
 
 def sort_chronologically(spark, folder):
-    return J.run_ordered_export(_prepared(spark, folder), _out(spark, "ordered"))
+    return J.run_ordered_export(_report_rows(spark, folder), _out(spark, "ordered"))
 
 
 def price_per_sqft(spark, folder):
-    return R.price_per_sqft_rows(_prepared(spark, folder))
+    return R.price_per_sqft_rows(_report_rows(spark, folder))
 
 
 def quarantine_rejected_rows(spark, folder):
@@ -148,17 +154,17 @@ def quarantine_rejected_rows(spark, folder):
 # --- reports -----------------------------------------------------------------
 
 def yearly_average_price(spark, folder):
-    return A.yearly_average_price(_prepared(spark, folder))
+    return A.yearly_average_price(_report_rows(spark, folder))
 
 
 def peak_year(spark, folder):
-    return A.peak_year(A.yearly_average_price(_prepared(spark, folder)))
+    return A.peak_year(A.yearly_average_price(_report_rows(spark, folder)))
 
 
 def _stored(spark, folder, out):
-    """Prepare once into the run's folder and read the stored table back, so
+    """Prepare once into the run's folder and read the stored rows back, so
     a job writing several tables never recomputes the preparation."""
-    return J.run_prepare(_deeds(spark, folder), out)
+    return J.run_report_rows(_deeds(spark, folder), out)
 
 
 def yearly_price_analysis(spark, folder):
@@ -167,15 +173,15 @@ def yearly_price_analysis(spark, folder):
 
 
 def segment_yearly_price_analysis(spark, folder):
-    return R.yearly_price_analysis(_prepared(spark, folder), by=("area_name_en",))
+    return R.yearly_price_analysis(_report_rows(spark, folder), by=("area_name_en",))
 
 
 def mall_profile(spark, folder):
-    return A.mall_profile(_prepared(spark, folder))
+    return A.mall_profile(_report_rows(spark, folder))
 
 
 def landmark_profile(spark, folder):
-    return A.landmark_profile(_prepared(spark, folder))
+    return A.landmark_profile(_report_rows(spark, folder))
 
 
 def mall_analysis(spark, folder):
@@ -189,37 +195,37 @@ def landmark_analysis(spark, folder):
 
 
 def location_overview(spark, folder):
-    return A.location_overview(_prepared(spark, folder))
+    return A.location_overview(_report_rows(spark, folder))
 
 
 def location_extremes(spark, folder):
-    prepared = _prepared(spark, folder)
+    prepared = _report_rows(spark, folder)
     return A.location_extremes({"mall": A.mall_profile(prepared),
                                 "landmark": A.landmark_profile(prepared)})
 
 
 def property_type_counts(spark, folder):
-    return A.value_counts(_prepared(spark, folder), "property_type_en")
+    return A.value_counts(_report_rows(spark, folder), "property_type_en")
 
 
 def trans_group_counts(spark, folder):
-    return A.value_counts(_prepared(spark, folder), "trans_group_en")
+    return A.value_counts(_report_rows(spark, folder), "trans_group_en")
 
 
 def location_breakdown(spark, folder):
-    return A.location_breakdown(_prepared(spark, folder))
+    return A.location_breakdown(_report_rows(spark, folder))
 
 
 def mall_price_trend(spark, folder):
-    return A.price_trend_pivot(_prepared(spark, folder))
+    return A.price_trend_pivot(_report_rows(spark, folder))
 
 
 def dataset_span(spark, folder):
-    return A.dataset_span(_prepared(spark, folder))
+    return A.dataset_span(_report_rows(spark, folder))
 
 
 def describe_numeric(spark, folder):
-    return A.describe_numeric(_prepared(spark, folder))
+    return A.describe_numeric(_report_rows(spark, folder))
 
 
 def dataset_summary(spark, folder):
@@ -228,25 +234,25 @@ def dataset_summary(spark, folder):
 
 
 def price_box_summary(spark, folder):
-    return A.box_summary(_prepared(spark, folder))
+    return A.box_summary(_report_rows(spark, folder))
 
 
 def price_box_outliers(spark, folder):
-    return A.box_outliers(_prepared(spark, folder))
+    return A.box_outliers(_report_rows(spark, folder))
 
 
 def approximate_location_medians(spark, folder):
-    return A.approximate_location_medians(_prepared(spark, folder))
+    return A.approximate_location_medians(_report_rows(spark, folder))
 
 
 def approximate_yearly_quartiles(spark, folder):
-    return A.approximate_yearly_quartiles(_prepared(spark, folder))
+    return A.approximate_yearly_quartiles(_report_rows(spark, folder))
 
 
 # --- forecast inputs and models ----------------------------------------------
 
 def _yearly(spark, folder, by=()):
-    return M.yearly_features(_prepared(spark, folder), by)
+    return M.yearly_features(_report_rows(spark, folder), by)
 
 
 def yearly_features(spark, folder):

@@ -39,6 +39,16 @@ def run_prepare(raw: DataFrame, output: str, block_rows: int | None = None
     return stored.select(*prep.prepared.columns)
 
 
+def run_report_rows(raw: DataFrame, output: str) -> DataFrame:
+    """Store the rows every report reads (``Preparation.report_rows``),
+    partitioned by year, and return the stored copy, so a job writing
+    several report tables prepares the export only once."""
+    rows = Preparation(raw).report_rows
+    path = os.path.join(output, "report_rows")
+    write_table(rows, path, partition_by=["year"])
+    return raw.sparkSession.read.parquet(path).select(*rows.columns)
+
+
 def run_quarantine(raw: DataFrame, output: str) -> DataFrame:
     """Store the raw rows the preparation drops, all columns and a reason."""
     path = os.path.join(output, "quarantine_rejected_rows")

@@ -86,6 +86,15 @@ class Preparation:
         """Usage flags from raw usage, then cleaned text."""
         return C.clean_text(C.usage_flags(self.imputed))
 
+    @cached_property
+    def report_rows(self) -> DataFrame:
+        """The prepared rows without the code, sequence and district columns.
+
+        Those columns add no rows and change no other column, and no report
+        reads them, so report jobs start here and skip the sequence windows
+        and lookup joins altogether."""
+        return self.cleaned
+
     @cached_property
     def mapping(self) -> DataFrame:
         """(column_name, label, code) for the categorical columns, built
