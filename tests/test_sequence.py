@@ -91,3 +91,29 @@ def test_blocked_equals_brute_force(spark, block_rows):
             assert [x is None for x in a] == [x is None for x in b]
             assert [x for x in a if x is not None] == \
                 pytest.approx([x for x in b if x is not None], rel=1e-9)
+
+
+def test_small_values_after_a_huge_one_keep_their_precision(spark):
+    values = [3.0e10, 1e-4, 51.0, 52.25, 0.0003, 53.5, None, 7.125]
+    out = ordered(sequence_features(spark.createDataFrame(
+        [("g", dt.date(2000, 1, 1) + dt.timedelta(days=i), f"id{i:05d}", v)
+         for i, v in enumerate(values)], "g string, d date, id string, v double"),
+        "g", "d", ["id"], ["v"], frames={"m": 2}, lag=None, block_rows=3))
+    want = brute_force([("g", None, i, v) for i, v in enumerate(values)], {"m": 2}, 99)
+    for i, r in enumerate(out):
+        expected = want[("g", None, i, values[i])][0][0]
+        assert r.v_m == pytest.approx(expected, rel=1e-12)
+
+
+def test_values_too_large_for_exact_sums_use_the_row_frame(spark):
+    values = [1e30, 2.0, None, 4.0, 8.0, 1e-3, 5.0]
+    out = ordered(sequence_features(spark.createDataFrame(
+        [("g", dt.date(2000, 1, 1) + dt.timedelta(days=i), f"id{i:05d}", v)
+         for i, v in enumerate(values)], "g string, d date, id string, v double"),
+        "g", "d", ["id"], ["v"], frames={"m": 3}, lag=2, lag_suffix="chg",
+        block_rows=2))
+    want = brute_force([("g", None, i, v) for i, v in enumerate(values)], {"m": 3}, 2)
+    for i, r in enumerate(out):
+        m, chg = want[("g", None, i, values[i])][0]
+        assert r.v_m == pytest.approx(m, rel=1e-12)
+        assert (r.v_chg is None and chg is None) or r.v_chg == pytest.approx(chg)
