@@ -177,7 +177,8 @@ def kept_text(text: str | None, n_lines: int, keep: bytes) -> str:
 
 
 def with_kept_lines(docs: DataFrame, column: str = "kept_text") -> DataFrame:
-    """``docs`` with ``n_lines``, ``n_dropped`` and the kept text in ``column``."""
+    """``docs`` with ``n_lines``, ``n_dropped`` and the kept text in ``column``;
+    these replace columns of the same names."""
     @F.pandas_udf("string")
     def applied(text, n_lines, n_dropped, keep):
         return text.where(n_dropped == 0, [kept_text(*x) if d else None for *x, d in
@@ -189,8 +190,17 @@ def with_kept_lines(docs: DataFrame, column: str = "kept_text") -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     return (keyed.join(maps, ["doc", "text_hash"])
-            .select("row.*", "n_lines", "n_dropped",
-                    applied("row.text", "n_lines", "n_dropped", "keep").alias(column)))
+            .withColumn("kept", applied("row.text", "n_lines", "n_dropped", "keep"))
+            .select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped", column)),
+                    "n_lines", "n_dropped", F.col("kept").alias(column)))
+
+
+def without_shared_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the kept lines in ``text``, and ``n_chars``, if there
+    is such a column, counted anew."""
+    kept = with_kept_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"), "text")
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return kept.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,6 +213,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
             .groupBy(F.col("doc").alias("doc_id")).agg(F.min(F.coalesce("b", "a")).alias("class_id")))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with one of each class, that of the smallest ``doc_id``;
+    of rows that repeat an id, one stays. Rows without an id stay."""
+    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
+    return docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(
+        first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near-duplicates."""
     return near_duplicate_classes(spark.read.parquet(f"{folder}/documents.parquet"))

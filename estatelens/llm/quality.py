@@ -20,6 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from estatelens.llm.blocks import SpanHash, U, byte_table, mix, stored, text_blocks, word_spans
 
@@ -74,6 +75,21 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         run, "doc_id long, " + ", ".join(f"{c} double" for c in STATISTICS))
 
 
+def _rows_with_statistics(docs: DataFrame) -> DataFrame:
+    """Whole rows in the column ``row``, beside the statistics of their text."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column("row").flatten()[place]
+            for first, last, data, offsets in text_blocks(text):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").slice(first, last - first), *map(pa.array, _statistics(data, offsets))],
+                    ["row", *STATISTICS])
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(run, StructType([*rows.schema, *(StructField(c, DoubleType()) for c in STATISTICS)]))
+
+
 class RuleModel(NamedTuple):
     """Weighted rules. A rule is a set of (statistic, at most, threshold)."""
     intercept: float
@@ -147,6 +163,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out_
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out_fold: int = 1) -> DataFrame:
+    """The documents that score 0.5 or more, with all their columns."""
+    model = fit_rules(docs, labels.where(~in_fold(folds, held_out_fold)))
+    return _rows_with_statistics(docs).where(model.score() >= 0.5).select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its probability of good quality."""
     return quality_scores(spark.read.parquet(f"{folder}/documents.parquet"),
