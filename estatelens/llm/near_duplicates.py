@@ -151,16 +151,24 @@ def _shared_keys(kept: DataFrame) -> DataFrame:
     return keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
-def _candidates(shared: DataFrame, classes: DataFrame, least: float, turn: int) -> DataFrame:
-    """Pairs of each document with one member of another class for each of its
-    keys: a member of the smallest class there for a single sketch, of the
-    largest for two, and another one at each turn."""
-    now = shared.join(classes.toDF("doc", "class"), "doc", "left").withColumn(
-        "class", F.coalesce("class", "doc"))
+def _open_keys(shared: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
+    """The rows of keys whose documents are in several classes, each with one
+    member of another class: of the smallest class there for a single sketch, of
+    the largest for two, and another one at each turn."""
+    now = shared.select("doc", "grams", "key", "sign")
+    if classes is None:
+        now = now.withColumn("class", F.col("doc"))
+    else:
+        now = now.join(classes.toDF("doc", "class"), "doc", "left").withColumn("class", F.coalesce("class", "doc"))
     hubs = now.groupBy("key").agg(F.min_by(
         F.struct("doc", "grams", "class"),
-        F.struct(F.col("class") * F.col("sign"), F.xxhash64("doc", F.lit(turn)))).alias("hub"))
-    return (now.join(hubs, "key").where(
+        F.struct(F.col("class") * F.col("sign"), F.xxhash64("doc", F.lit(turn)))).alias("hub"),
+        F.min("class").alias("low"), F.max("class").alias("high"))
+    return now.join(hubs.where("low < high").select("key", "hub"), "key")
+
+
+def _candidates(open_keys: DataFrame, least: float) -> DataFrame:
+    return (open_keys.where(
         (F.col("class") != F.col("hub.class"))
         & (F.least("grams", "hub.grams") >= least * F.greatest("grams", "hub.grams")))
         .select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b"))
@@ -199,7 +207,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
                     .mapInArrow(_sequences(k), "doc long, labels binary"), "gram-sequences")
     links = tried = classes = docs.sparkSession.createDataFrame([], "a long, b long")
     for turn in count():
-        pairs = stored(_candidates(shared, classes, similarity, turn)
+        # Keys within one class stay so: classes only grow.
+        shared = stored(_open_keys(shared, classes if turn else None, turn), "open-sketches")
+        pairs = stored(_candidates(shared, similarity)
                        .join(tried, ["a", "b"], "left_anti"), "near-pairs")
         found = stored(pairs.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
                        .mapInArrow(_verified(similarity), "a long, b long"), "near-links")
