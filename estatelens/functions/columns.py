@@ -22,11 +22,11 @@ ANALYSIS_END = _dt.date(2024, 12, 31)
 
 # Deed dates are day-month-year with one- or two-digit day and month and a
 # four-digit year, nothing else around them.
-DEED_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DEED_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 
 # A finite decimal number: optional sign, digits with an optional decimal
 # point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing white space of any kind, tabs and Unicode spaces
 # included.

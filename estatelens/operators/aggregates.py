@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import per_sqft, round_half_even, safe_divide
-from estatelens.operators.quantiles import approx_quantile, exact_quantile
+from estatelens.operators.quantiles import approx_quantile, group_quantiles, quantile_name
 
 UNKNOWN = "Unknown"
 PRICE = "price_per_sqft"
@@ -112,9 +112,13 @@ def location_profile(df: DataFrame, by: str,
     stats = rows.groupBy(by).agg(
         F.count(PRICE).alias("number_of_properties"),
         round_half_even(F.avg(PRICE)).alias("avg_price_per_sqft"),
-        round_half_even(exact_quantile(PRICE, 0.5)).alias("median_price_per_sqft"),
         round_half_even(F.stddev_samp(PRICE)).alias("std_price_per_sqft"),
         round_half_even(F.avg("actual_worth")).alias("avg_actual_worth"))
+    medians = group_quantiles(rows, [by], [PRICE], [0.5]).select(
+        by, round_half_even(quantile_name(PRICE, 0.5)).alias("median_price_per_sqft"))
+    stats = stats.join(medians, by).select(
+        by, "number_of_properties", "avg_price_per_sqft", "median_price_per_sqft",
+        "std_price_per_sqft", "avg_actual_worth")
     for col, alias in mode_cols:
         stats = stats.join(group_mode(rows, by, col, alias), by, "left")
     return rank_by_price(stats, by)
@@ -139,12 +143,15 @@ def location_overview(df: DataFrame, kinds: Sequence[str] = ("mall", "landmark")
     for kind in kinds:
         col = LOCATION_COLUMNS[kind]
         rows = with_price_per_sqft(known(df, col))
+        median = group_quantiles(rows.withColumn("location_kind", F.lit(kind)), ["location_kind"],
+                                 [PRICE], [0.5])
         parts.append(rows.agg(
             F.lit(kind).alias("location_kind"),
             F.count(F.lit(1)).alias("total_transactions"),
             F.count_distinct(col).alias("distinct_locations"),
-            F.avg(PRICE).alias("avg_price_per_sqft"),
-            exact_quantile(PRICE, 0.5).alias("median_price_per_sqft")))
+            F.avg(PRICE).alias("avg_price_per_sqft")).join(median.select(
+                "location_kind", F.col(quantile_name(PRICE, 0.5)).alias("median_price_per_sqft")),
+                "location_kind", "left"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -227,24 +234,24 @@ DESCRIBE_STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max"
 
 def describe_numeric(df: DataFrame, cols: Sequence[str] = (
         "price_per_sqm", "procedure_area", "actual_worth")) -> DataFrame:
-    """One row per statistic, one column per measure, from one aggregation."""
+    """One row per statistic, one column per measure."""
     exprs = {
         "count": lambda c: F.count(c).cast("double"),
         "mean": lambda c: F.avg(c),
         "std": lambda c: F.stddev_samp(c),
         "min": lambda c: F.min(c).cast("double"),
-        "25%": lambda c: exact_quantile(c, 0.25),
-        "50%": lambda c: exact_quantile(c, 0.5),
-        "75%": lambda c: exact_quantile(c, 0.75),
         "max": lambda c: F.max(c).cast("double"),
     }
-    wide = df.agg(*[exprs[s](c).alias(f"{i}__{j}")
-                    for i, s in enumerate(DESCRIBE_STATISTICS)
-                    for j, c in enumerate(cols)])
-    rows = [F.struct(F.lit(s).alias("statistic"),
-                     *[F.col(f"{i}__{j}").alias(c) for j, c in enumerate(cols)])
-            for i, s in enumerate(DESCRIBE_STATISTICS)]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    quartiles = {"25%": 0.25, "50%": 0.5, "75%": 0.75}
+    wide = df.agg(*[e(c).alias(f"{s}__{c}") for s, e in exprs.items() for c in cols])
+    ranks = group_quantiles(df, [], cols, list(quartiles.values()))
+
+    def long(row: DataFrame, names: dict) -> DataFrame:
+        return row.select(F.explode(F.array(*[
+            F.struct(F.lit(s).alias("statistic"), *[F.col(f"`{name(c)}`").alias(c) for c in cols])
+            for s, name in names.items()])).alias("r")).select("r.*")
+    return long(wide, {s: lambda c, s=s: f"{s}__{c}" for s in exprs}).unionByName(
+        long(ranks, {s: lambda c, p=p: quantile_name(c, p) for s, p in quartiles.items()}))
 
 
 # --- box plots ---------------------------------------------------------------
@@ -274,11 +281,9 @@ def box_summary(df: DataFrame, kinds: Sequence[str] = ("year", "mall", "landmark
     within ``whis`` IQR of the box, and never lies inside the box."""
     rows = _box_groups(df, kinds)
     keys = ["group_kind", "group_value"]
-    quart = rows.groupBy(*keys).agg(
-        F.count(PRICE).alias("values"),
-        exact_quantile(PRICE, 0.25).alias("q1"),
-        exact_quantile(PRICE, 0.5).alias("median"),
-        exact_quantile(PRICE, 0.75).alias("q3"))
+    quart = group_quantiles(rows, keys, [PRICE], [0.25, 0.5, 0.75]).select(
+        *keys, F.col(f"{PRICE}_n").alias("values"), F.col(quantile_name(PRICE, 0.25)).alias("q1"),
+        F.col(quantile_name(PRICE, 0.5)).alias("median"), F.col(quantile_name(PRICE, 0.75)).alias("q3"))
     fences = quart.select(
         *keys, (F.col("q1") - whis * (F.col("q3") - F.col("q1"))).alias("__lo"),
         (F.col("q3") + whis * (F.col("q3") - F.col("q1"))).alias("__hi"))

@@ -22,7 +22,7 @@ from estatelens.functions import (
     safe_divide,
     to_finite_double,
 )
-from estatelens.operators.joins import broadcast_if_small
+from estatelens.operators.joins import stored
 from estatelens.operators.quantiles import group_quantiles, quantile_name
 
 NUMERIC_COLUMNS = ("procedure_area", "actual_worth", "meter_sale_price",
@@ -107,7 +107,7 @@ def fill_from_medians(df: DataFrame, medians: DataFrame,
     """Fill nulls from a ``group_medians`` table (broadcast when its
     measured size allows); other columns keep their place."""
     present = [c for c in columns if c in df.columns]
-    joined = df.join(broadcast_if_small(medians), F.col(by) == F.col("__group"),
+    joined = df.join(stored(medians), F.col(by) == F.col("__group"),
                      "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"__median_{c}")).alias(c)
@@ -166,7 +166,7 @@ def label_encode(df: DataFrame, mapping: DataFrame,
     The mapping is materialised once and broadcast when its measured size
     allows; each column then looks its code up with a map-side join.
     """
-    small = broadcast_if_small(mapping.select("column_name", "label", "code"))
+    small = stored(mapping.select("column_name", "label", "code"))
     out = df
     for c in [c for c in columns if c in df.columns]:
         codes = (small.filter(F.col("column_name") == c)
@@ -187,7 +187,7 @@ def district_means(df: DataFrame, area: str = "area_name_en",
 def attach_district_means(df: DataFrame, means: DataFrame,
                           area: str = "area_name_en",
                           price: str = "price_per_sqm") -> DataFrame:
-    joined = df.join(broadcast_if_small(means),
+    joined = df.join(stored(means),
                      F.col(area).eqNullSafe(F.col("__area")), "left") \
         .drop("__area")
     return joined.withColumn("price_to_area_avg_ratio",

@@ -1,33 +1,20 @@
-"""Join helpers that make the broadcast decision on a measured size."""
+"""Small derived tables that several steps of a job read."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count a side may have and still be broadcast by these helpers.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from estatelens.session import fresh_dir
 
 
-def broadcast_if_small(small: DataFrame,
-                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Persist a (usually aggregated) side, count it, and mark it for
-    broadcast only when the count is within ``max_rows``; a larger side is
-    returned unmarked and joins through a shuffle instead."""
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    return F.broadcast(kept) if rows <= max_rows else kept
+def stored(df: DataFrame, name: str = "derived") -> DataFrame:
+    """Write a derived table to a new folder of this run and read it back.
 
-
-def materialize_small(small: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a small derived table and return it with its row count."""
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    return kept, kept.count()
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup table built by aggregation; broadcast it when its
-    measured row count allows, else let the join shuffle."""
-    return big.join(broadcast_if_small(small, max_rows), on, how)
+    It is computed once, survives the loss of an executor, and can't be
+    mistaken for that of an earlier run over other data. Joins with it are
+    planned by its size in bytes: Spark broadcasts it below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import per_sqft, safe_divide
 from estatelens.operators import small_models as SM
-from estatelens.operators.joins import materialize_small
+from estatelens.operators.joins import stored
 
 
 def _ship_with_tasks() -> None:
@@ -286,7 +286,7 @@ def fit_polynomial_forecast(yearly: DataFrame, future: DataFrame,
 
     _ship_with_tasks()
     fitted = rows.groupBy(*group_cols).applyInPandas(run, schema)
-    return materialize_small(fitted)[0]
+    return stored(fitted)
 
 
 # --- three-model comparison --------------------------------------------------
@@ -304,7 +304,7 @@ def _compare(keys: tuple, pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     test = hist[hist["is_test"].astype(bool)]
     years = len(hist)
     out = []
-    enough = years >= MIN_COMPARISON_YEARS
+    enough = years >= (MIN_COMPARISON_YEARS if by else FOLDS)
     for name in SM.MODEL_NAMES:
         scores = {"mse": None, "rmse": None, "mae": None, "r2": None}
         fold_r2 = []
@@ -375,7 +375,7 @@ def compare_models(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     _ship_with_tasks()
     fitted = rows.groupBy(*(by or ["__all"])).applyInPandas(run, schema)
-    return materialize_small(fitted)[0]
+    return stored(fitted)
 
 
 # --- transaction-level price model (MLlib) -----------------------------------
@@ -386,10 +386,11 @@ LABEL_DERIVED = ("price_per_sqm_rolling_mean_3m", "price_per_sqm_rolling_mean_6m
                  "price_to_area_avg_ratio")
 
 
-def seeded_split(df: DataFrame, seed: int = SEED, test_percent: int = 20) -> DataFrame:
-    """``is_test`` from a seeded hash of the whole row: the same rows are
-    held out whatever the partitioning or row order."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+def seeded_split(df: DataFrame, key: str = "transaction_id", seed: int = SEED,
+                 test_percent: int = 20) -> DataFrame:
+    """``is_test`` from a seeded hash of the row's id: the same rows are held
+    out whatever the partitioning, and copies of a deed stay together."""
+    h = F.xxhash64(F.lit(seed), F.col(key))
     return df.withColumn("is_test", F.pmod(h, F.lit(100)) < test_percent)
 
 
@@ -410,7 +411,7 @@ def transaction_estimators(features_col: str, label: str, seed: int = SEED):
 
 def fit_transaction_models(features: DataFrame, model_dir: str | None = None,
                            label: str = "price_per_sqm", seed: int = SEED,
-                           test_percent: int = 20) -> DataFrame:
+                           test_percent: int = 20, key: str = "transaction_id") -> DataFrame:
     """Fit the three regressors on labelled transaction rows (label-derived
     inputs excluded), score the held-out rows and return one metrics row
     per model; fitted pipelines are saved under ``model_dir`` when given."""
@@ -418,8 +419,8 @@ def fit_transaction_models(features: DataFrame, model_dir: str | None = None,
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
 
-    inputs = [c for c in features.columns if c != label and c not in LABEL_DERIVED]
-    rows = seeded_split(features.filter(F.col(label).isNotNull()), seed,
+    inputs = [c for c in features.columns if c not in (label, key, *LABEL_DERIVED)]
+    rows = seeded_split(features.filter(F.col(label).isNotNull()), key, seed,
                         test_percent)
     rows = rows.select(*[F.col(c).cast("double") for c in inputs],
                        F.col(label).cast("double"), "is_test") \

@@ -1,222 +1,69 @@
-"""Per-group quantiles, exact or sketched.
+"""Exact and approximate quantiles per group.
 
-Exact quantiles interpolate linearly between order statistics at position
-``(n - 1) * p`` (so 1, 2, 3, 10 give quartiles 1.75, 2.5, 4.75).
-
-Spark's in-memory ``percentile`` aggregate keeps every distinct value of a
-group in the task that finishes the group, which is fine for small groups
-and fatal for a group holding a third of a very large table. So groups are
-first counted; groups with at most ``max_group_values`` values use the
-in-memory aggregate, and larger groups find each needed order statistic by
-distributed selection:
-
-1. start from the group's [min, max] interval;
-2. count the values of every open interval in ``BINS`` equal-width bins
-   (one aggregation, partial counts per task), and keep the bin that holds
-   the wanted rank, tightened to the actual smallest and largest values in
-   it;
-3. stop when the bin holds one distinct value, or few enough values
-   (``FINAL_VALUES``) to rank them with a window.
-
-Each round scans the values once; intervals shrink by about ``BINS`` per
-round, so a handful of rounds suffices. No task ever holds more than
-``FINAL_VALUES`` values of one group.
-
-Sketched quantiles use Spark's mergeable Greenwald-Khanna summary, whose
-memory per group is fixed whatever the group size, and return an actual
-value of the group whose rank is within ``1 / accuracy`` of the target rank.
+Exact quantiles interpolate between two order statistics. They are picked by
+rank, with one method for groups of any size: equal values are counted first,
+the counts are range-partitioned by group and value, and each partition learns
+how many values of a group lie in the partitions before it. A group that holds
+most of the rows is spread over many tasks, and none keeps its values in memory.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estatelens.operators.joins import broadcast_if_small, materialize_small
-
-MAX_GROUP_VALUES = 2_000_000
-BINS = 4096
-FINAL_VALUES = 200_000
-MAX_ROUNDS = 16
+from estatelens.operators.joins import stored
 
 
 def quantile_name(value: str, p: float) -> str:
     return f"{value}_p{round(p * 100):02d}"
 
 
-def exact_quantile(value: Column | str, p: float) -> Column:
-    """In-memory linear-interpolation quantile aggregate; for groups of
-    bounded size (use ``group_quantiles`` when a group can be huge)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.percentile(v, F.lit(p))
-
-
 def approx_quantile(value: Column | str, p: float,
                     accuracy: int = 10_000) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     return F.percentile_approx(v, F.lit(p), F.lit(accuracy))
 
 
-def _grouped(df: DataFrame, keys: Sequence[str]):
-    return df.groupBy(*keys) if keys else df.groupBy()
-
-
 def group_quantiles(df: DataFrame, keys: Sequence[str], values: Sequence[str],
-                    probs: Sequence[float], approximate: bool = False,
-                    accuracy: int = 10_000,
-                    max_group_values: int = MAX_GROUP_VALUES) -> DataFrame:
-    """One row per group: ``<value>_n`` non-null counts and one
-    ``<value>_pNN`` column per probability, for every value column."""
-    keys = list(keys)
-    if approximate:
-        aggs = []
-        for v in values:
-            aggs.append(F.count(v).alias(f"{v}_n"))
-            aggs += [approx_quantile(v, p, accuracy).alias(quantile_name(v, p))
-                     for p in probs]
-        return _grouped(df, keys).agg(*aggs)
-
-    counts, _ = materialize_small(_grouped(df, keys).agg(
-        *[F.count(v).alias(f"{v}_n") for v in values]))
-    too_big = None
-    for v in values:
-        cond = F.col(f"{v}_n") > max_group_values
-        too_big = cond if too_big is None else too_big | cond
-    big_groups = counts.filter(too_big)
-    in_memory = [quantile_name(v, p) for v in values for p in probs]
-    if big_groups.limit(1).count() == 0:
-        small = _grouped(df, keys).agg(*[exact_quantile(v, p).alias(quantile_name(v, p))
-                                         for v in values for p in probs])
-        return counts.join(small, keys) if keys else \
-            _one_row_join(counts, small)
-
-    small_keys = counts.filter(~too_big).select(*keys) if keys else None
-    parts = []
-    if keys:
-        small_rows = df.join(broadcast_if_small(small_keys), keys, "left_semi")
-        small = _grouped(small_rows, keys).agg(
-            *[exact_quantile(v, p).alias(quantile_name(v, p))
-              for v in values for p in probs])
-        parts.append(counts.join(small, keys))
-    big = counts.filter(too_big)
-    selected = big
-    for v in values:
-        q = _selected_quantiles(df, keys, v, probs, big.select(*keys, f"{v}_n"))
-        selected = selected.join(q, keys) if keys else _one_row_join(selected, q)
-    parts.append(selected.select(*counts.columns, *in_memory))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two single-row tables side by side."""
-    return left.withColumn("__one", F.lit(1)).join(
-        right.withColumn("__one", F.lit(1)), "__one").drop("__one")
-
-
-def _selected_quantiles(df, keys, value, probs, sizes):
-    """Exact quantiles of ``value`` for the groups in ``sizes`` (keys and
-    ``<value>_n``), by distributed selection of the needed order
-    statistics."""
-    gkeys = keys or ["__all"]
-    rows = df.select(*[F.col(k) for k in keys], F.col(value).alias("__v")) \
-        .filter(F.col("__v").isNotNull())
-    if not keys:
-        rows = rows.withColumn("__all", F.lit(0))
-        sizes = sizes.withColumn("__all", F.lit(0))
-    rows = rows.join(broadcast_if_small(sizes.select(*gkeys)), gkeys, "left_semi") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    n = F.col(f"{value}_n")
-    targets = []
-    for i, p in enumerate(probs):
-        h = (n - 1) * F.lit(float(p))
-        targets.append(F.struct(F.lit(2 * i).alias("__t"),
-                                F.floor(h).cast("long").alias("__k")))
-        targets.append(F.struct(F.lit(2 * i + 1).alias("__t"),
-                                F.ceil(h).cast("long").alias("__k")))
-    wanted = sizes.select(*gkeys, F.explode(F.array(*targets)).alias("t")) \
-        .select(*gkeys, "t.__t", "t.__k")
-    picked = select_order_statistics(rows, gkeys, wanted)
-    out = sizes.select(*gkeys)
-    for i, p in enumerate(probs):
-        lo = picked.filter(F.col("__t") == 2 * i).select(*gkeys, F.col("__value").alias("__lo"))
-        hi = picked.filter(F.col("__t") == 2 * i + 1).select(*gkeys, F.col("__value").alias("__hi"))
-        frac = sizes.select(*gkeys, ((n - 1) * F.lit(float(p))
-                                     - F.floor((n - 1) * F.lit(float(p)))).alias("__f"))
-        q = lo.join(hi, gkeys).join(frac, gkeys).select(
-            *gkeys, (F.col("__lo") + F.col("__f") * (F.col("__hi") - F.col("__lo")))
-            .alias(quantile_name(value, p)))
-        out = out.join(q, gkeys, "left")
-    rows.unpersist()
-    return out.drop("__all") if not keys else out
-
-
-def select_order_statistics(rows: DataFrame, keys: Sequence[str],
-                            wanted: DataFrame, bins: int = BINS,
-                            final_values: int = FINAL_VALUES) -> DataFrame:
-    """(keys, __t, __value): the ``__k``-th smallest (0-based) ``__v`` of
-    each group for every wanted (keys, __t, __k)."""
-    keys = list(keys)
-    t_keys = keys + ["__t"]
-    bounds = rows.groupBy(*keys).agg(F.min("__v").alias("__lo"),
-                                     F.max("__v").alias("__hi"))
-    state = wanted.join(bounds, keys).withColumn("__below", F.lit(0).cast("long")) \
-        .withColumn("__inside", F.lit(None).cast("long"))
-    answers = []
-    for _ in range(MAX_ROUNDS):
-        state, _ = materialize_small(state)
-        single = state.filter(F.col("__lo") == F.col("__hi"))
-        answers.append(single.select(*t_keys, F.col("__lo").alias("__value")))
-        few = state.filter((F.col("__lo") < F.col("__hi"))
-                           & (F.col("__inside") <= final_values))
-        answers.append(_rank_within(rows, keys, few))
-        open_ = state.filter((F.col("__lo") < F.col("__hi"))
-                             & (F.col("__inside").isNull()
-                                | (F.col("__inside") > final_values)))
-        if open_.limit(1).count() == 0:
-            break
-        state = _narrow(rows, keys, open_, bins)
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out
-
-
-def _narrow(rows, keys, open_, bins):
-    """One histogram round for the open targets."""
-    t_keys = keys + ["__t"]
-    span = F.col("__hi") - F.col("__lo")
-    joined = rows.join(broadcast_if_small(open_.select(*t_keys, "__lo", "__hi")), keys) \
-        .filter(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-    bin_ = F.least(F.floor((F.col("__v") - F.col("__lo")) / span * F.lit(float(bins))),
-                   F.lit(bins - 1)).cast("int")
-    hist = joined.withColumn("__bin", bin_).groupBy(*t_keys, "__bin").agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__bmin"),
-        F.max("__v").alias("__bmax"))
-    w = Window.partitionBy(*t_keys).orderBy("__bin").rowsBetween(
-        Window.unboundedPreceding, -1)
-    hist = hist.withColumn("__before", F.coalesce(F.sum("__c").over(w), F.lit(0)))
-    chosen = hist.join(open_.select(*t_keys, "__k", "__below"), t_keys).filter(
-        (F.col("__below") + F.col("__before") <= F.col("__k"))
-        & (F.col("__k") < F.col("__below") + F.col("__before") + F.col("__c")))
-    return chosen.select(*t_keys, "__k", F.col("__bmin").alias("__lo"),
-                         F.col("__bmax").alias("__hi"),
-                         (F.col("__below") + F.col("__before")).alias("__below"),
-                         F.col("__c").alias("__inside"))
-
-
-def _rank_within(rows, keys, few):
-    """Exact pick for targets whose interval holds few values."""
-    t_keys = keys + ["__t"]
-    joined = rows.join(broadcast_if_small(few.select(*t_keys, "__k", "__lo", "__hi",
-                                                     "__below")), keys) \
-        .filter(F.col("__v").between(F.col("__lo"), F.col("__hi")))
-    w = Window.partitionBy(*t_keys).orderBy("__v")
-    return joined.withColumn("__r", F.row_number().over(w) - 1 + F.col("__below")) \
-        .filter(F.col("__r") == F.col("__k")).select(*t_keys, F.col("__v").alias("__value"))
+                    probs: Sequence[float]) -> DataFrame:
+    """One row per group: ``<value>_n`` non-null counts and one exact
+    ``<value>_pNN`` column per probability, for every value column. Without
+    keys, the table is one group, also when it is empty."""
+    stacked = df.select(
+        F.struct(*[F.col(k) for k in keys] or [F.lit(0)]).alias("__key"),
+        F.explode(F.array(*[F.struct(F.lit(i).alias("__of"), F.col(v).cast("double").alias("__v"))
+                            for i, v in enumerate(values)])).alias("__x")).select("__key", "__x.*")
+    counts = stacked.groupBy("__key", "__of", "__v").agg(F.count("__v").alias("__c"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(counts.repartitionByRange(parts, "__of", "__key", "__v")
+                    .withColumn("__part", F.spark_partition_id()), "value-counts")
+
+    group, place = ["__key", "__of"], ["__key", "__of", "__part"]
+    sizes = ranged.groupBy(*place).agg(F.sum("__c").alias("__size"))
+    earlier = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*place, F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"),
+                         F.sum("__size").over(Window.partitionBy(*group)).alias("__n"))
+    upto = Window.partitionBy(*place).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ranged.withColumn("__upto", F.sum("__c").over(upto)).join(sizes, place)
+    stop = F.col("__before") + F.col("__upto")
+
+    def at(i: int, rank: Column) -> Column:
+        here = (F.col("__of") == i) & (rank >= stop - F.col("__c")) & (rank < stop)
+        return F.max(F.when(here, F.col("__v")))
+
+    picked, out = [], []
+    for i, v in enumerate(values):
+        picked.append(F.coalesce(F.max(F.when(F.col("__of") == i, F.col("__n"))), F.lit(0)).alias(f"__n{i}"))
+        out.append(F.col(f"__n{i}").alias(f"{v}_n"))
+        for j, p in enumerate(probs):
+            rank = (F.col("__n") - 1) * F.lit(float(p))
+            picked += [at(i, F.floor(rank)).alias(f"__lo{i}_{j}"), at(i, F.ceil(rank)).alias(f"__hi{i}_{j}")]
+            rank = (F.col(f"__n{i}") - 1) * F.lit(float(p))
+            share = rank - F.floor(rank)
+            out.append(((1 - share) * F.col(f"__lo{i}_{j}") + share * F.col(f"__hi{i}_{j}"))
+                       .alias(quantile_name(v, p)))
+    grouped = ranked.groupBy("__key") if keys else ranked.groupBy()
+    return grouped.agg(*picked).select(*[F.col("__key")[k].alias(k) for k in keys], *out)

@@ -22,14 +22,6 @@ task, and one property type holds most of the rows. Instead:
 4. Forward-filled values that reach back past the first row of a block take
    the carried value from step 2. Copies are dropped afterwards.
 
-Rolling means are differences of running sums: the sum and non-null count
-up to each row, minus the same figures N rows earlier. Spark's bounded row
-frame recomputes the whole frame for every row (N updates per row); running
-sums cost one update per row whatever N is. The sums are exact decimals, so
-the difference does not lose precision after very large values; when the
-measured largest magnitude could overflow a block's decimal sum, the
-bounded row frame is used instead.
-
 The result equals the unblocked window exactly.
 """
 
@@ -39,19 +31,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from estatelens.operators.joins import broadcast_if_small, materialize_small
+from estatelens.operators.joins import stored
 
 DEFAULT_FRAMES = {"rolling_mean_3m": 90, "rolling_mean_6m": 180}
 DEFAULT_LAG = 365
 DEFAULT_BLOCK_ROWS = 1_000_000
 
-# Running sums are kept as decimal(38, 10): 28 integer digits, exact to ten
-# decimal places.
-SUM_TYPE = DecimalType(38, 10)
-SUM_DIGITS = 27
-
 
 def sequence_features(df: DataFrame, group: str, date: str,
                       order: Sequence[str], values: Sequence[str],
@@ -78,25 +64,19 @@ def sequence_features(df: DataFrame, group: str, date: str,
     day = rows.groupBy(group, date).agg(
         F.count(F.lit(1)).alias("__cnt"),
         *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), order_key))
-          .alias(f"__daylast_{i}") for i, v in enumerate(values)],
-        *[F.max(F.abs(F.col(v).cast("double"))).alias(f"__dayabs_{i}")
-          for i, v in enumerate(values)])
+          .alias(f"__daylast_{i}") for i, v in enumerate(values)])
 
     # 2. first position, carried values and home block of each day
     wd = Window.partitionBy(group).orderBy(date)
     before = wd.rowsBetween(Window.unboundedPreceding, -1)
-    abs_cols = [f"__dayabs_{i}" for i in range(len(values))]
     day = day.select(
-        group, date, "__cnt", *abs_cols,
+        group, date, "__cnt",
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"),
         *[F.last(f"__daylast_{i}", ignorenulls=True).over(before)
           .alias(f"__carry_{i}") for i in range(len(values))])
     day = day.withColumn("__end", F.col("__off") + F.col("__cnt")) \
         .withColumn("__home", F.floor(F.col("__off") / F.lit(block_rows)))
-    day, _ = materialize_small(day)
-    largest = (day.agg(F.max(F.greatest(*abs_cols, F.lit(0.0)))).first()[0]
-               if values and frames else 0.0)
-    running = _running_sums_fit(largest or 0.0, block_rows + context)
+    day = stored(day)
 
     # 3. copy targets: later blocks starting within `context` rows of the
     #    day's end; found with an equi-join on a coarse position bucket.
@@ -128,7 +108,7 @@ def sequence_features(df: DataFrame, group: str, date: str,
                           F.col("__first.__off").alias("__base"),
                           *[F.col(f"__first.__carry_{i}").alias(f"__carry_{i}")
                             for i in range(len(values))]))
-    targets = broadcast_if_small(targets.join(block_info, [group, "__block"]))
+    targets = stored(targets.join(block_info, [group, "__block"]))
 
     # 4. one window per (group, block)
     expanded = rows.join(targets, [group, date])
@@ -136,24 +116,11 @@ def sequence_features(df: DataFrame, group: str, date: str,
         date, *order, "__tb")
     pos = F.col("__base") + F.row_number().over(w) - 1
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    if running and frames:
-        sums = []
-        for i, v in enumerate(values):
-            sums += [F.sum(F.col(v).cast(SUM_TYPE)).over(upto).alias(f"__sum_{i}"),
-                     F.count(v).over(upto).alias(f"__num_{i}")]
-        expanded = expanded.select("*", *sums)
     features = []
     for i, v in enumerate(values):
         carry = F.col(f"__carry_{i}")
         for name, size in frames.items():
-            if running:
-                total, num = F.col(f"__sum_{i}"), F.col(f"__num_{i}")
-                span = num - F.lag(num, size, 0).over(w)
-                width = total - F.coalesce(F.lag(total, size).over(w),
-                                           F.lit(0).cast(SUM_TYPE))
-                mean = F.when(span > 0, width.cast("double") / span)
-            else:
-                mean = F.avg(v).over(w.rowsBetween(-(size - 1), 0))
+            mean = F.avg(v).over(w.rowsBetween(-(size - 1), 0))
             features.append(mean.alias(f"{v}_{name}"))
         if lag:
             here = F.coalesce(F.last(v, ignorenulls=True).over(upto), carry)
@@ -165,8 +132,3 @@ def sequence_features(df: DataFrame, group: str, date: str,
     out = expanded.select(*source_cols, "__copy", *features)
     return out.filter(~F.col("__copy")).drop("__copy")
 
-
-def _running_sums_fit(largest: float, block_rows: int) -> bool:
-    """Whether a block of ``block_rows`` values no larger than ``largest``
-    in magnitude sums within ``SUM_TYPE`` without overflow."""
-    return largest * block_rows < 10.0 ** SUM_DIGITS

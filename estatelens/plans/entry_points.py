@@ -343,8 +343,8 @@ def segment_model_comparison(spark, folder):
 
 def transaction_price_model(spark, folder):
     from estatelens.session import fresh_dir
-    return M.fit_transaction_models(M.training_features(_prepared(spark, folder)),
-                                    fresh_dir(spark, "transaction-price-models"))
+    rows = _prepared(spark, folder).select("transaction_id", *M.TRAINING_FEATURES)
+    return M.fit_transaction_models(rows, fresh_dir(spark, "transaction-price-models"))
 
 
 # --- deed register -----------------------------------------------------------

@@ -382,7 +382,7 @@ WHERE g.p < b.lower_whisker OR g.p > b.upper_whisker""").replace(
     "FROM sequenced))\n,", "FROM sequenced)),", 1)
 
 _AUDIT_REMOVED = """(SELECT count(*) FROM (DESCRIBE deeds) WHERE column_name LIKE '%\\_ar' ESCAPE '\\'
-  OR column_name IN ('procedure_id', 'trans_group_id', 'building_name_en', 'project_number',
+  OR column_name IN ('transaction_id', 'procedure_id', 'trans_group_id', 'building_name_en', 'project_number',
   'project_name_en', 'master_project_en', 'rooms_en', 'has_parking'))"""
 
 CLEANING_AUDIT = with_prepared(f"""

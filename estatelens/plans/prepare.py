@@ -157,7 +157,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def cleaning_audit(prep: Preparation) -> DataFrame:
     """(metric, value) counts of what the preparation did."""
     raw_cols = prep.raw.columns
-    removed = C.removed_columns(raw_cols, keep_id=True)
+    removed = C.removed_columns(raw_cols, keep_id=False)
     d = F.col("deed_date")
     in_window = F.coalesce(in_analysis_window(d), F.lit(False))
     sizes = prep.dated.agg(

@@ -97,10 +97,11 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the schema's columns by name; keep any other column as it is."""
+    """Cast the schema's columns by name; keep any other column as it is. Text
+    that doesn't fit its type becomes null."""
     wanted = {f.name: f.dataType for f in schema.fields}
     return df.select([
-        F.col(c).cast(wanted[c]).alias(c) if c in wanted else F.col(c)
+        F.col(c).try_cast(wanted[c]).alias(c) if c in wanted else F.col(c)
         for c in df.columns
     ])
 
@@ -130,15 +131,17 @@ def read_projects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str,
-                    schema: T.StructType = DEED_SCHEMA) -> DataFrame:
+                    schema: T.StructType = DEED_SCHEMA,
+                    multi_line: bool = False) -> DataFrame:
     """Read a header CSV export by column name.
 
     Every field is read as text first, so that column order in the file does
     not matter and extra columns pass through; the export's missing-value
-    tokens become null, and the schema's columns are then cast by name.
+    tokens become null, and the schema's columns are then cast by name. Fields
+    with line breaks need ``multi_line``, which reads each file in one task.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", True).option("inferSchema", False)
+           .option("multiLine", multi_line).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False)
            .option("nullValue", None).option("emptyValue", "")

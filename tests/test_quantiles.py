@@ -24,7 +24,7 @@ def test_selection_matches_brute_force(spark):
     rows += [("one", 4.0)] * 5 + [("two", 1.0), ("two", 10.0), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.25, 0.5, 0.75]
-    got = group_quantiles(df, ["g"], ["v"], probs, max_group_values=3)
+    got = group_quantiles(df, ["g"], ["v"], probs)
     want = []
     for g in {r[0] for r in rows}:
         vals = [r[1] for r in rows if r[0] == g]
@@ -34,13 +34,22 @@ def test_selection_matches_brute_force(spark):
     assert rows_equal([tuple(r) for r in got.select(*cols).collect()], want) is None
 
 
-def test_selection_without_keys_and_small_bins(spark):
+def test_selection_without_keys(spark):
     from estatelens.operators import quantiles as Q
     rnd = random.Random(3)
     vals = [rnd.randint(0, 40) * 1.0 for _ in range(500)] + [None, 1e9]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = Q.group_quantiles(df, [], ["v"], [0.1, 0.5, 0.9], max_group_values=10)
+    got = Q.group_quantiles(df, [], ["v"], [0.1, 0.5, 0.9])
     row = got.collect()[0]
     for p in (0.1, 0.5, 0.9):
         assert abs(row[quantile_name("v", p)] - _brute(vals, p)) < 1e-9
     assert row["v_n"] == 501
+
+
+def test_values_of_very_different_size(spark):
+    vals = [s * 10.0 ** e for e in range(-300, 301, 3) for s in (-1, 1, 3)]
+    row = group_quantiles(spark.createDataFrame([(v,) for v in vals], "v double").repartition(7),
+                          [], ["v"], [0.0, 0.25, 0.5, 1.0]).first()
+    assert [row[quantile_name("v", p)] for p in (0.0, 0.25, 0.5, 1.0)] == [_brute(vals, p) for p in (0.0, 0.25, 0.5, 1.0)]
+    empty = group_quantiles(spark.createDataFrame([], "v double"), [], ["v"], [0.5]).first()
+    assert (empty["v_n"], empty["v_p50"]) == (0, None)
