@@ -109,6 +109,8 @@ def _repeated(table: pa.Table, roles: bool = False) -> pa.Table:
     counts; the count is negative in one of the blocks that hold the key. With
     ``roles``, 4 takes the place of the count, plus ``FIRST`` in one of the
     blocks and ``LAST`` in one, which may be the same."""
+    # In order of blocks, so that all buckets give the roles to the same ones.
+    table = table.sort_by("block")
     keys, sizes = _joined(table.column("keys"), "<u8")
     counts, _ = _joined(table.column("counts"), "<u4")
     order = np.argsort(keys, kind="stable")

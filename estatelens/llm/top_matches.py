@@ -105,8 +105,10 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 10, scale: int =
                 out["score"] += [int(s) for s in score]
         return pa.table({c: pa.array(v, pa.int64()) for c, v in out.items()})
 
-    found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
-        search, "row long, query_id long, vec_id long, score long")
+    # Stored as a whole: a caller that needs fewer columns would else have Spark
+    # drop columns that the search reads.
+    found = stored(held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
+        search, "row long, query_id long, vec_id long, score long"), "shard-matches")
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
