@@ -22,6 +22,14 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     return hung.where("a != b").distinct()
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node hangs on one smaller node that hangs on none."""
+    ends = links.select("a", F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))
+    return ends.groupBy("a").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where(
+        "hangs + holds > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``a`` (node) and ``b`` (smallest node of its component) for every node
     but the smallest ones, from links between longs ``a`` and ``b``.
@@ -33,10 +41,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a != b").distinct(), "links")
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return now
-        before = state
+    while not _all_stars(now):
         now = stored(_to_smallest(_to_smallest(now, True), False), "links")
+    return now

@@ -4,7 +4,7 @@ A sketch holds the two occurrence-labelled word 5-grams of a document that a
 hash function ranks lowest, in the order of the text; it is likelier to be
 shared by texts at a small edit distance than by texts with the same 5-grams
 in another order. Exact copies are first reduced to one representative.
-Documents that share a sketch are compared with one member of that group, not
+Documents that share two sketches are compared with one member of that group, not
 with each other, so a group of any size gives as many pairs as it has members.
 Each pair is verified by aligning its labelled 5-grams within a band. As the
 similarity of two members need not show in what each has in common with the
@@ -139,22 +139,23 @@ def _verified(least: float):
 
 
 def _shared_keys(kept: DataFrame) -> DataFrame:
-    """A row per document and sketch, or two neighbouring sketches, that it
-    shares with another document. ``sign`` tells the two kinds apart."""
-    single = F.transform("sketches", lambda s, i: F.xxhash64(i, s))
-    double = F.transform("sketches", lambda s, i: F.xxhash64(
-        i, s, F.element_at("sketches", F.pmod(i + 1, F.size("sketches")) + 1)))
-    keys = kept.select("doc", "grams", F.explode(F.concat(
-        F.transform(single, lambda x: F.struct(x.alias("key"), F.lit(1).alias("sign"))),
-        F.transform(double, lambda x: F.struct(x.alias("key"), F.lit(-1).alias("sign"))))).alias("k")
-    ).select("doc", "grams", "k.key", "k.sign")
+    """A row per document and pair of sketches that it shares with another
+    document. One sketch alone is often shared by texts that have but a passage in
+    common, the more of them the larger the corpus. Sketches are paired with the
+    next one and with the one after it; ``sign`` tells the two kinds apart."""
+    def paired(step: int, sign: int):
+        return F.transform("sketches", lambda s, i: F.struct(
+            F.xxhash64(F.lit(step), i, s, F.element_at("sketches", F.pmod(i + step, F.size("sketches")) + 1))
+            .alias("key"), F.lit(sign).alias("sign")))
+    keys = kept.select("doc", "grams", F.explode(F.concat(paired(1, 1), paired(2, -1))).alias("k")
+                       ).select("doc", "grams", "k.key", "k.sign")
     return keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
 def _open_keys(shared: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
     """The rows of keys whose documents are in several classes, each with one
-    member of another class: of the smallest class there for a single sketch, of
-    the largest for two, and another one at each turn."""
+    member of another class: of the smallest class there for one kind of pairs, of
+    the largest for the other, and another one at each turn."""
     now = shared.select("doc", "grams", "key", "sign")
     if classes is None:
         now = now.withColumn("class", F.col("doc"))
@@ -205,18 +206,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
         ids = F.broadcast(ids)
     labels = stored(texts.join(ids, "doc", "left_semi")
                     .mapInArrow(_sequences(k), "doc long, labels binary"), "gram-sequences")
-    links = tried = classes = docs.sparkSession.createDataFrame([], "a long, b long")
+    classes = docs.sparkSession.createDataFrame([], "a long, b long")
     for turn in count():
         # Keys within one class stay so: classes only grow.
         shared = stored(_open_keys(shared, classes if turn else None, turn), "open-sketches")
-        pairs = stored(_candidates(shared, similarity)
-                       .join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        found = stored(pairs.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
+        found = stored(_candidates(shared, similarity)
+                       .join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
                        .mapInArrow(_verified(similarity), "a long, b long"), "near-links")
         if found.isEmpty():
             break
-        links, tried = links.unionByName(found), tried.unionByName(pairs)
-        classes = components(links)
+        classes = components(classes.unionByName(found) if turn else found)
     return (sketched.select("doc", "hash1", "hash2")
             .join(kept.select("hash1", "hash2", F.col("doc").alias("a")), ["hash1", "hash2"])
             .join(classes, "a", "left")
