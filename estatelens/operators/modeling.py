@@ -57,7 +57,6 @@ RAW_TERM_NAMES = (
     "population_projection^2", "population_projection housing_supply_factor",
     "housing_supply_factor^2")
 MIN_FORECAST_TRAINING_YEARS = 6
-MIN_COMPARISON_YEARS = 13
 FOLDS = 5
 
 
@@ -237,7 +236,7 @@ def _fit_forecast(keys: tuple, pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame
         if n_hist > 2:
             resid = hist["price_per_sqft"].to_numpy(float) - fitted
             rmse = float(np.sqrt(np.mean(resid ** 2)))
-            margin = SM.student_t_quantile(0.975, n_hist - 2) * rmse
+            margin = SM.t_975(n_hist - 2) * rmse
     for (_, r), f in zip(hist.iterrows(), fitted):
         out.append(("fit", int(r["year"]), None, float(r["price_per_sqft"]), f,
                     None, None, bool(r["is_test"])))
@@ -291,91 +290,55 @@ def fit_polynomial_forecast(yearly: DataFrame, future: DataFrame,
 
 # --- three-model comparison --------------------------------------------------
 
-_COMPARE_SCHEMA = ("kind string, model string, fold int, year int, n long, "
-                   "mse double, rmse double, mae double, r2 double, "
-                   "cv_mean double, cv_std double, prediction double, years long")
+MODEL_NAMES = ("linear_regression", "random_forest", "gradient_boosting")
 
 
-def _compare(keys: tuple, pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame:
-    hist = pdf[pdf["__kind"] == "history"].sort_values("year")
-    fut = pdf[pdf["__kind"] == "future"].sort_values("year")
-    terms = list(TERM_COLUMNS)
-    train = hist[~hist["is_test"].astype(bool)]
-    test = hist[hist["is_test"].astype(bool)]
-    years = len(hist)
-    out = []
-    enough = years >= (MIN_COMPARISON_YEARS if by else FOLDS)
-    for name in SM.MODEL_NAMES:
-        scores = {"mse": None, "rmse": None, "mae": None, "r2": None}
-        fold_r2 = []
-        preds = [None] * len(fut)
-        if enough:
-            model = SM.make_model(name).fit(train[terms].to_numpy(float),
-                                            train["price_per_sqft"].to_numpy(float))
-            scores = SM.regression_scores(test["price_per_sqft"],
-                                          model.predict(test[terms].to_numpy(float)))
-            if len(fut):
-                preds = [float(v) for v in model.predict(fut[terms].to_numpy(float))]
-            for k in range(1, FOLDS + 1):
-                held = train[train["fold"] == k]
-                rest = train[train["fold"] != k]
-                r2 = None
-                if len(held) >= 2 and len(rest) >= 1:
-                    m = SM.make_model(name).fit(rest[terms].to_numpy(float),
-                                                rest["price_per_sqft"].to_numpy(float))
-                    r2 = SM.regression_scores(held["price_per_sqft"],
-                                              m.predict(held[terms].to_numpy(float)))["r2"]
-                fold_r2.append(r2)
-                out.append(("fold", name, k, None, len(held), None, None, None,
-                            r2, None, None, None))
-        valid = [v for v in fold_r2 if v is not None]
-        cv_mean = float(np.mean(valid)) if valid else None
-        cv_std = float(np.std(valid)) if valid else None
-        out.append(("metrics", name, None, None, len(test), scores["mse"],
-                    scores["rmse"], scores["mae"], scores["r2"], cv_mean, cv_std,
-                    None))
-        for (_, r), p in zip(fut.iterrows(), preds):
-            out.append(("forecast", name, None, int(r["year"]), None, None, None,
-                        None, None, None, None, p))
-    res = pd.DataFrame(out, columns=["kind", "model", "fold", "year", "n", "mse",
-                                     "rmse", "mae", "r2", "cv_mean", "cv_std",
-                                     "prediction"])
-    res["years"] = years
-    for k, v in zip(by, keys):
-        res.insert(0, k, v)
-    return res
-
+def compare_models(yearly: DataFrame, parallelism: int = 6) -> DataFrame:
+    """Predictions of three regressors of yearly price on the standardised
+    quadratic terms, each fitted on all training years and once without each
+    fold: a row per ``model``, ``fold`` (null for all training years) and
+    ``year`` that the fit did not see, with ``actual`` and ``prediction``.
 
-def compare_models(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fit linear least squares, a random forest (100 trees) and boosted
-    trees (100 rounds, depth 6, step 0.3) on each segment's standardised
-    quadratic terms; return a long, materialised table of test metrics
-    with cross-validation summary (``metrics``), per-fold R^2 (``fold``)
-    and 2025-2030 forecasts (``forecast``)."""
-    by = list(by)
-    stats = standardization_stats(yearly, by)
-    hist = split_train_test(standardized_terms(yearly, by), by)
-    fut = expand_terms(future_features(yearly, by), stats, by)
-    rows = hist.select(*by, F.lit("history").alias("__kind"), "year",
-                       "price_per_sqft", *TERM_COLUMNS, "is_test", "fold") \
-        .unionByName(fut.select(*by, F.lit("future").alias("__kind"), "year",
-                                F.lit(None).cast("double").alias("price_per_sqft"),
-                                *TERM_COLUMNS,
-                                F.lit(None).cast("boolean").alias("is_test"),
-                                F.lit(None).cast("int").alias("fold")))
-    key_types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                          for f in yearly.schema.fields if f.name in by)
-    schema = (key_types + ", " if key_types else "") + _COMPARE_SCHEMA
-    if not by:
-        rows = rows.withColumn("__all", F.lit(0))
+    ``is_test`` tells test years from future ones, where it is null. The table
+    has one row per year, so it is stored in one partition and the fits, which
+    are many short jobs, run side by side. Predictions are null where fewer
+    than two years are left to fit.
+    """
+    from multiprocessing.pool import ThreadPool
 
-    def run(keys, pdf):
-        return _compare(keys if by else (), pdf.drop(columns=["__all"],
-                                                     errors="ignore"), by)
+    from pyspark import inheritable_thread_target
+    from pyspark.ml.feature import VectorAssembler
 
-    _ship_with_tasks()
-    fitted = rows.groupBy(*(by or ["__all"])).applyInPandas(run, schema)
-    return stored(fitted)
+    history = split_train_test(standardized_terms(yearly))
+    future = expand_terms(future_features(yearly), standardization_stats(yearly))
+    rows = history.unionByName(future, allowMissingColumns=True)
+    terms = VectorAssembler(inputCols=list(TERM_COLUMNS[1:]), outputCol="features", handleInvalid="keep")
+    rows = stored(terms.transform(rows).select("year", "price_per_sqft", "is_test", "fold", "features").coalesce(1))
+    sizes = {r["fold"]: r["count"] for r in rows.where("not is_test").groupBy("fold").count().collect()}
+
+    def predicted(name: str, fold: int | None) -> DataFrame:
+        train, held = rows.where("not is_test"), rows.where("is_test is null or is_test")
+        if fold:
+            train, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+        if sum(sizes.values()) - sizes.get(fold, 0) < 2:
+            scored = held.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            estimator = transaction_estimators("features", "price_per_sqft")[name]
+            if name == "linear_regression":
+                # Population follows from the year, so the terms are collinear.
+                estimator.setSolver("l-bfgs").setMaxIter(1000).setTol(1e-10)
+            scored = estimator.fit(train).transform(held)
+        return scored.select(F.lit(name).alias("model"), F.lit(fold).cast("int").alias("fold"), "year", "is_test",
+                             F.col("price_per_sqft").alias("actual"), "prediction")
+
+    # The slowest first.
+    fits = [(name, fold) for name in reversed(MODEL_NAMES) for fold in (None, *range(1, FOLDS + 1))]
+    with ThreadPool(parallelism) as pool:
+        parts = pool.starmap(inheritable_thread_target(yearly.sparkSession)(predicted), fits, chunksize=1)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return stored(out.coalesce(1))
 
 
 # --- transaction-level price model (MLlib) -----------------------------------

@@ -1,29 +1,38 @@
-"""Regressors for short series, fitted inside one task per segment.
+"""Least squares for short series, fitted inside one task per segment.
 
 A yearly price series holds at most a few dozen rows. Fitting thousands of
 them as separate distributed jobs would be dominated by scheduling, so the
 segment fits run inside ``applyInPandas``: Spark shuffles the rows of each
-segment to one task and these NumPy helpers fit them there.
-
-* ``min_norm_least_squares``: ordinary least squares with an intercept and
-  no penalty; collinear designs get the minimum-norm solution on
-  standardised columns, expressed back on the raw scale.
-* ``RegressionTree`` / ``RandomForest``: CART trees splitting on squared
-  error, bootstrap ensembles averaging fully grown trees.
-* ``BoostedTrees``: gradient boosting of depth-limited trees on squared
-  error with shrinkage and an L2 penalty on leaf values.
+segment to one task, which solves them there.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
+#: 97.5 % quantiles of Student's t for 1, 2, ... 33 degrees of freedom.
+T_975 = (12.706204736, 4.302652730, 3.182446305, 2.776445105, 2.570581836, 2.446911851,
+         2.364624252, 2.306004135, 2.262157163, 2.228138852, 2.200985160, 2.178812830,
+         2.160368656, 2.144786688, 2.131449546, 2.119905299, 2.109815578, 2.100922040,
+         2.093024054, 2.085963447, 2.079613845, 2.073873068, 2.068657610, 2.063898562,
+         2.059538553, 2.055529439, 2.051830516, 2.048407142, 2.045229642, 2.042272456,
+         2.039513446, 2.036933343, 2.034515297)
+NORMAL_975 = 1.959963985
+
+
+def t_975(dof: int) -> float:
+    """97.5 % quantile of Student's t. Beyond the table it is interpolated
+    towards the normal one, which is right to three digits."""
+    if dof <= len(T_975):
+        return T_975[dof - 1]
+    return NORMAL_975 + (T_975[-1] - NORMAL_975) * len(T_975) / dof
+
 
 def min_norm_least_squares(x: np.ndarray, y: np.ndarray, rcond: float = 1e-10
                            ) -> tuple[float, np.ndarray, int]:
-    """(intercept, raw coefficients, rank) of y ~ 1 + x."""
+    """(intercept, raw coefficients, rank) of y ~ 1 + x, without a penalty.
+    Collinear designs get the minimum-norm solution on standardised columns,
+    expressed back on the raw scale."""
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
     mean = x.mean(axis=0)
@@ -46,207 +55,3 @@ class LinearModel:
 
     def predict(self, x):
         return self.intercept_ + np.asarray(x, dtype=float) @ self.coef_
-
-
-class RegressionTree:
-    """CART regression tree; ``reg_lambda`` > 0 gives penalised leaf values
-    and split gains as in second-order boosting on squared error."""
-
-    def __init__(self, max_depth=None, min_samples_split=2, reg_lambda=0.0,
-                 min_child_weight=1.0):
-        self.max_depth = max_depth
-        self.min_samples_split = min_samples_split
-        self.reg_lambda = reg_lambda
-        self.min_child_weight = min_child_weight
-
-    def _leaf(self, y):
-        return float(y.sum() / (len(y) + self.reg_lambda))
-
-    def _best_split(self, x, y):
-        n, best = len(y), None
-        lam = self.reg_lambda
-        total = y.sum()
-        parent = total * total / (n + lam)
-        for j in range(x.shape[1]):
-            order = np.argsort(x[:, j], kind="mergesort")
-            xs, ys = x[order, j], y[order]
-            left_n = np.arange(1, n)
-            left_s = np.cumsum(ys)[:-1]
-            right_n = n - left_n
-            right_s = total - left_s
-            ok = (xs[1:] > xs[:-1]) & (left_n >= self.min_child_weight) \
-                & (right_n >= self.min_child_weight)
-            if not ok.any():
-                continue
-            gain = left_s ** 2 / (left_n + lam) + right_s ** 2 / (right_n + lam) \
-                - parent
-            gain = np.where(ok, gain, -np.inf)
-            k = int(np.argmax(gain))
-            if gain[k] > 1e-12 and (best is None or gain[k] > best[0]):
-                best = (gain[k], j, (xs[k] + xs[k + 1]) / 2.0)
-        return best
-
-    def _grow(self, x, y, depth):
-        node = {"value": self._leaf(y)}
-        if (self.max_depth is not None and depth >= self.max_depth) \
-                or len(y) < self.min_samples_split:
-            return node
-        split = self._best_split(x, y)
-        if split is None:
-            return node
-        _, j, thr = split
-        mask = x[:, j] <= thr
-        node.update(feature=j, threshold=thr,
-                    left=self._grow(x[mask], y[mask], depth + 1),
-                    right=self._grow(x[~mask], y[~mask], depth + 1))
-        return node
-
-    def fit(self, x, y):
-        self.root_ = self._grow(np.asarray(x, float), np.asarray(y, float), 0)
-        return self
-
-    def predict(self, x):
-        x = np.asarray(x, float)
-        out = np.empty(len(x))
-        for i, row in enumerate(x):
-            node = self.root_
-            while "feature" in node:
-                node = node["left"] if row[node["feature"]] <= node["threshold"] \
-                    else node["right"]
-            out[i] = node["value"]
-        return out
-
-
-class RandomForest:
-    def __init__(self, n_trees=100, seed=42, max_depth=None):
-        self.n_trees, self.seed, self.max_depth = n_trees, seed, max_depth
-
-    def fit(self, x, y):
-        x, y = np.asarray(x, float), np.asarray(y, float)
-        rng = np.random.default_rng(self.seed)
-        self.trees_ = []
-        for _ in range(self.n_trees):
-            idx = rng.integers(0, len(y), len(y))
-            self.trees_.append(RegressionTree(self.max_depth).fit(x[idx], y[idx]))
-        return self
-
-    def predict(self, x):
-        return np.mean([t.predict(x) for t in self.trees_], axis=0)
-
-
-class BoostedTrees:
-    def __init__(self, n_rounds=100, max_depth=6, step=0.3, reg_lambda=1.0,
-                 seed=42):
-        self.n_rounds, self.max_depth, self.step = n_rounds, max_depth, step
-        self.reg_lambda, self.seed = reg_lambda, seed
-
-    def fit(self, x, y):
-        x, y = np.asarray(x, float), np.asarray(y, float)
-        self.base_ = float(y.mean())
-        pred = np.full(len(y), self.base_)
-        self.trees_ = []
-        for _ in range(self.n_rounds):
-            tree = RegressionTree(self.max_depth, reg_lambda=self.reg_lambda)
-            tree.fit(x, y - pred)
-            pred = pred + self.step * tree.predict(x)
-            self.trees_.append(tree)
-        return self
-
-    def predict(self, x):
-        out = np.full(len(np.asarray(x)), self.base_)
-        for t in self.trees_:
-            out = out + self.step * t.predict(x)
-        return out
-
-
-MODEL_NAMES = ("linear_regression", "random_forest", "gradient_boosting")
-
-
-def make_model(name: str, seed: int = 42):
-    if name == "linear_regression":
-        return LinearModel()
-    if name == "random_forest":
-        return RandomForest(100, seed)
-    if name == "gradient_boosting":
-        return BoostedTrees(100, 6, 0.3, 1.0, seed)
-    raise ValueError(name)
-
-
-def regression_scores(actual, predicted) -> dict:
-    """MSE, RMSE, MAE and R^2 = 1 - SSE/SST (null when SST is 0)."""
-    a, p = np.asarray(actual, float), np.asarray(predicted, float)
-    if len(a) == 0:
-        return {"mse": None, "rmse": None, "mae": None, "r2": None}
-    err = a - p
-    sse = float((err ** 2).sum())
-    sst = float(((a - a.mean()) ** 2).sum())
-    mse = sse / len(a)
-    return {"mse": mse, "rmse": math.sqrt(mse), "mae": float(np.abs(err).mean()),
-            "r2": (1.0 - sse / sst) if sst > 0 else None}
-
-
-# --- Student t quantile (for forecast bands) ---------------------------------
-
-def _betacf(a, b, x, iters=300, eps=1e-15):
-    """Continued fraction of the regularised incomplete beta function."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def _betainc(a, b, x):
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    front = math.exp(lbeta + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def student_t_cdf(t: float, dof: float) -> float:
-    x = dof / (dof + t * t)
-    tail = 0.5 * _betainc(dof / 2.0, 0.5, x)
-    return 1.0 - tail if t >= 0 else tail
-
-
-def student_t_quantile(p: float, dof: float) -> float:
-    """Quantile of Student's t by bisection on the CDF (|error| < 1e-12)."""
-    if not 0.0 < p < 1.0 or dof <= 0:
-        raise ValueError("need 0 < p < 1 and dof > 0")
-    if p < 0.5:
-        return -student_t_quantile(1.0 - p, dof)
-    lo, hi = 0.0, 1.0
-    while student_t_cdf(hi, dof) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if student_t_cdf(mid, dof) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-13:
-            break
-    return (lo + hi) / 2.0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from estatelens.operators import aggregates as A
 from estatelens.operators import cleaning as C
 from estatelens.operators import modeling as M
+from estatelens.operators.joins import stored
 from estatelens.plans import deeds as D
 from estatelens.plans import forecast as F_
 from estatelens.plans import jobs as J
@@ -50,6 +51,11 @@ def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _prep(spark, folder).report_rows
 
 
+def _price_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows for reports that read prices, dates and labels only."""
+    return _prep(spark, folder).price_rows
+
+
 # --- row-level cleaning steps ------------------------------------------------
 
 def parse_deed_dates(spark, folder):
@@ -139,11 +145,11 @@ def training_features(spark, folder):
 
 
 def sort_chronologically(spark, folder):
-    return J.run_ordered_export(_report_rows(spark, folder), _out(spark, "ordered"))
+    return J.run_ordered_export(_price_rows(spark, folder), _out(spark, "ordered"))
 
 
 def price_per_sqft(spark, folder):
-    return R.price_per_sqft_rows(_report_rows(spark, folder))
+    return R.price_per_sqft_rows(_price_rows(spark, folder))
 
 
 def quarantine_rejected_rows(spark, folder):
@@ -154,11 +160,11 @@ def quarantine_rejected_rows(spark, folder):
 # --- reports -----------------------------------------------------------------
 
 def yearly_average_price(spark, folder):
-    return A.yearly_average_price(_report_rows(spark, folder))
+    return A.yearly_average_price(_price_rows(spark, folder))
 
 
 def peak_year(spark, folder):
-    return A.peak_year(A.yearly_average_price(_report_rows(spark, folder)))
+    return A.peak_year(A.yearly_average_price(_price_rows(spark, folder)))
 
 
 def _stored(spark, folder, out):
@@ -169,11 +175,11 @@ def _stored(spark, folder, out):
 
 def yearly_price_analysis(spark, folder):
     out = _out(spark, "yearly-report")
-    return J.run_yearly_price_analysis(_stored(spark, folder, out), out)
+    return J.run_yearly_price_analysis(_price_rows(spark, folder), out)
 
 
 def segment_yearly_price_analysis(spark, folder):
-    return R.yearly_price_analysis(_report_rows(spark, folder), by=("area_name_en",))
+    return R.yearly_price_analysis(_price_rows(spark, folder), by=("area_name_en",))
 
 
 def mall_profile(spark, folder):
@@ -195,33 +201,41 @@ def landmark_analysis(spark, folder):
 
 
 def location_overview(spark, folder):
-    return A.location_overview(_report_rows(spark, folder))
+    return A.location_overview(_price_rows(spark, folder))
 
 
 def location_extremes(spark, folder):
-    prepared = _report_rows(spark, folder)
+    prepared = _price_rows(spark, folder)
     return A.location_extremes({"mall": A.mall_profile(prepared),
                                 "landmark": A.landmark_profile(prepared)})
 
 
+def district_yearly_volume(spark, folder):
+    return R.district_yearly_volume(_price_rows(spark, folder))
+
+
+def price_per_sqft_by_rooms(spark, folder):
+    return R.price_per_sqft_by_rooms(_deeds(spark, folder))
+
+
 def property_type_counts(spark, folder):
-    return A.value_counts(_report_rows(spark, folder), "property_type_en")
+    return A.value_counts(_price_rows(spark, folder), "property_type_en")
 
 
 def trans_group_counts(spark, folder):
-    return A.value_counts(_report_rows(spark, folder), "trans_group_en")
+    return A.value_counts(_price_rows(spark, folder), "trans_group_en")
 
 
 def location_breakdown(spark, folder):
-    return A.location_breakdown(_report_rows(spark, folder))
+    return A.location_breakdown(_price_rows(spark, folder))
 
 
 def mall_price_trend(spark, folder):
-    return A.price_trend_pivot(_report_rows(spark, folder))
+    return A.price_trend_pivot(_price_rows(spark, folder))
 
 
 def dataset_span(spark, folder):
-    return A.dataset_span(_report_rows(spark, folder))
+    return A.dataset_span(_price_rows(spark, folder))
 
 
 def describe_numeric(spark, folder):
@@ -234,25 +248,25 @@ def dataset_summary(spark, folder):
 
 
 def price_box_summary(spark, folder):
-    return A.box_summary(_report_rows(spark, folder))
+    return A.box_summary(_price_rows(spark, folder))
 
 
 def price_box_outliers(spark, folder):
-    return A.box_outliers(_report_rows(spark, folder))
+    return A.box_outliers(_price_rows(spark, folder))
 
 
 def approximate_location_medians(spark, folder):
-    return A.approximate_location_medians(_report_rows(spark, folder))
+    return A.approximate_location_medians(_price_rows(spark, folder))
 
 
 def approximate_yearly_quartiles(spark, folder):
-    return A.approximate_yearly_quartiles(_report_rows(spark, folder))
+    return A.approximate_yearly_quartiles(_price_rows(spark, folder))
 
 
 # --- forecast inputs and models ----------------------------------------------
 
 def _yearly(spark, folder, by=()):
-    return M.yearly_features(_report_rows(spark, folder), by)
+    return M.yearly_features(_price_rows(spark, folder), by)
 
 
 def yearly_features(spark, folder):
@@ -288,7 +302,7 @@ def _forecast_fit(spark, folder):
 
 def polynomial_forecast(spark, folder):
     out = _out(spark, "polynomial-forecast")
-    return J.run_polynomial_forecast(_stored(spark, folder, out), out)
+    return J.run_polynomial_forecast(_price_rows(spark, folder), out)
 
 
 def residuals(spark, folder):
@@ -314,13 +328,13 @@ def segment_polynomial_forecast(spark, folder):
     return F_.forecast_table(fit, ("area_name_en",))
 
 
-def _comparison(spark, folder, by=()):
-    return M.compare_models(_yearly(spark, folder, by), by)
+def _comparison(spark, folder):
+    return M.compare_models(stored(_yearly(spark, folder)))
 
 
 def model_comparison(spark, folder):
     out = _out(spark, "model-comparison")
-    return J.run_model_comparison(_stored(spark, folder, out), out)
+    return J.run_model_comparison(_price_rows(spark, folder), out)
 
 
 def cross_validation_scores(spark, folder):
@@ -332,13 +346,8 @@ def forecast_by_model(spark, folder):
 
 
 def history_with_forecast(spark, folder):
-    return F_.history_with_forecast(_yearly(spark, folder),
-                                    _comparison(spark, folder))
-
-
-def segment_model_comparison(spark, folder):
-    by = ("property_type_en",)
-    return F_.metrics_table(_comparison(spark, folder, by), by)
+    yearly = stored(_yearly(spark, folder))
+    return F_.history_with_forecast(yearly, M.compare_models(yearly))
 
 
 def transaction_price_model(spark, folder):

@@ -1,15 +1,15 @@
-"""Forecast and model-comparison jobs: result tables from the long fit
-tables of ``operators.modeling``."""
+"""Forecast and model-comparison jobs: result tables from the fits of
+``operators.modeling``."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.operators import modeling as M
-from estatelens.operators.small_models import MODEL_NAMES
+from estatelens.operators.joins import stored
 
 
 def forecast_table(fit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -56,38 +56,59 @@ def percent_band(forecast: DataFrame, width: float = 0.10) -> DataFrame:
                            F.greatest(a, b).alias("upper"))
 
 
-def metrics_table(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    cols = [*by, "model"] + (["years"] if by else []) + [
-        "mse", "rmse", "mae", "r2", "cv_mean", "cv_std"]
-    return comparison.filter(F.col("kind") == "metrics").select(*cols)
+def _scores() -> list[Column]:
+    """Errors over the rows of a group; R^2 is null if the actual values are
+    all the same."""
+    error = F.col("actual") - F.col("prediction")
+    spread = F.var_pop("actual") * F.count("actual")
+    return [F.avg(error * error).alias("mse"), F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.when(F.min("actual") < F.max("actual"), 1 - F.sum(error * error) / spread).alias("r2")]
 
 
-def fold_table(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return comparison.filter(F.col("kind") == "fold").select(
-        *by, "model", "fold", F.col("n").alias("fold_years"), "r2")
+def fold_table(comparison: DataFrame) -> DataFrame:
+    """R^2 of each model on each fold, also on folds that have no year."""
+    found = comparison.where("fold is not null").groupBy("model", "fold").agg(
+        F.count("*").alias("fold_years"), *_scores())
+    every = comparison.sparkSession.createDataFrame(
+        [(m, k) for m in M.MODEL_NAMES for k in range(1, M.FOLDS + 1)], "model string, fold int")
+    return every.join(found, ["model", "fold"], "left").select(
+        "model", "fold", F.coalesce("fold_years", F.lit(0)).alias("fold_years"), "r2")
 
 
-def forecast_by_model(comparison: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def metrics_table(comparison: DataFrame) -> DataFrame:
+    """Errors of each model on the test years, and how its R^2 varies over the
+    folds."""
+    folds = fold_table(comparison).groupBy("model").agg(
+        F.avg("r2").alias("cv_mean"), F.stddev_pop("r2").alias("cv_std"))
+    tested = comparison.where("fold is null and is_test").groupBy("model").agg(*_scores())
+    return folds.join(tested, "model", "left").select(
+        "model", "mse", "rmse", "mae", "r2", "cv_mean", "cv_std")
+
+
+def _forecasts(comparison: DataFrame) -> DataFrame:
+    return comparison.where("fold is null and is_test is null")
+
+
+def forecast_by_model(comparison: DataFrame) -> DataFrame:
     """One row per future year, one prediction column per model."""
-    rows = comparison.filter(F.col("kind") == "forecast")
-    return rows.groupBy(*by, "year").pivot("model", list(MODEL_NAMES)) \
-        .agg(F.first("prediction"))
+    return _forecasts(comparison).groupBy("year").pivot("model", list(M.MODEL_NAMES)).agg(F.first("prediction"))
 
 
 def history_with_forecast(yearly: DataFrame, comparison: DataFrame) -> DataFrame:
     """(series, year, price): history rows, then each model's forecast."""
     history = yearly.select(F.lit("history").alias("series"), "year",
                             F.col("price_per_sqft").alias("price"))
-    forecast = comparison.filter(F.col("kind") == "forecast").select(
-        F.col("model").alias("series"), "year", F.col("prediction").alias("price"))
-    return history.unionByName(forecast)
+    return history.unionByName(_forecasts(comparison).select(
+        F.col("model").alias("series"), "year", F.col("prediction").alias("price")))
 
 
 def polynomial_forecast_tables(prepared: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The quadratic forecast with its side tables (metrics, residuals,
     term importances, correlation, yearly box figures, percent band)."""
     from estatelens.operators import aggregates as A
-    yearly = M.yearly_features(prepared)
+    yearly = stored(M.yearly_features(prepared))
+    box = stored(A.box_summary(prepared, ["year"]))
     fit = M.fit_polynomial_forecast(yearly, M.future_features(yearly))
     forecast = forecast_table(fit)
     res = residual_table(fit)
@@ -98,13 +119,13 @@ def polynomial_forecast_tables(prepared: DataFrame) -> tuple[DataFrame, dict[str
         "coefficient_importance": importance_table(fit),
         "percent_band": percent_band(forecast),
         "correlation_matrix": M.correlation_matrix(yearly),
-        "price_box_summary": A.box_summary(prepared, ["year"]),
-        "price_box_outliers": A.box_outliers(prepared, kinds=["year"]),
+        "price_box_summary": box,
+        "price_box_outliers": A.box_outliers(prepared, box, ["year"]),
     }
 
 
 def model_comparison_tables(prepared: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    yearly = M.yearly_features(prepared)
+    yearly = stored(M.yearly_features(prepared))
     comparison = M.compare_models(yearly)
     metrics = metrics_table(comparison)
     return metrics, {

@@ -95,6 +95,12 @@ class Preparation:
         and lookup joins altogether."""
         return self.cleaned
 
+    @cached_property
+    def price_rows(self) -> DataFrame:
+        """The report rows before gaps are filled. Unit prices never are, so
+        reports that read no other number start here and need no medians."""
+        return C.clean_text(C.usage_flags(self.coerced))
+
     @cached_property
     def mapping(self) -> DataFrame:
         """(column_name, label, code) for the categorical columns, built

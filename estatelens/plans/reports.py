@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import per_sqft
 from estatelens.operators import aggregates as A
+from estatelens.operators import cleaning as C
+from estatelens.operators.joins import stored
 
 
 def yearly_price_analysis(prepared: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -24,11 +26,12 @@ def yearly_price_analysis(prepared: DataFrame, by: tuple[str, ...] = ()) -> Data
 
 def dataset_summary(prepared: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Descriptive statistics, with span and category counts as side tables."""
-    return A.describe_numeric(prepared), {
+    statistics = stored(A.describe_numeric(prepared))
+    return statistics, {
         "dataset_span": A.dataset_span(prepared),
         "property_type_counts": A.value_counts(prepared, "property_type_en"),
         "trans_group_counts": A.value_counts(prepared, "trans_group_en"),
-        "describe_numeric": A.describe_numeric(prepared),
+        "describe_numeric": statistics,
     }
 
 
@@ -36,13 +39,14 @@ def _location_tables(prepared: DataFrame, kind: str, profile: DataFrame
                      ) -> dict[str, DataFrame]:
     col = A.LOCATION_COLUMNS[kind]
     rows = A.known(prepared, col)
+    box = stored(A.box_summary(rows, [kind]))
     breakdowns = [b for b in A.BREAKDOWNS if b[1] == kind]
     return {
         "location_overview": A.location_overview(prepared, [kind]),
         "location_extremes": A.location_extremes({kind: profile}),
         "location_breakdown": A.location_breakdown(rows, breakdowns),
-        "price_box_summary": A.box_summary(rows, [kind]),
-        "price_box_outliers": A.box_outliers(rows, kinds=[kind]),
+        "price_box_summary": box,
+        "price_box_outliers": A.box_outliers(rows, box, [kind]),
     }
 
 
@@ -71,18 +75,36 @@ def sort_chronologically(prepared: DataFrame, date_col: str = "instance_date",
                          id_col: str = "transaction_id") -> DataFrame:
     """1-based position of every row in (date, transaction id) order.
 
-    Rows are numbered within their day, and each day's first position comes
-    from a running total over the per-day counts (a table bounded by the
-    number of calendar days), so no task ever holds more than one day of
-    rows. Identical re-sent rows take consecutive positions.
+    Rows are dealt out by ranges of that order and numbered within their range;
+    the sizes of the earlier ranges, one row each, give its first position.
+    Identical re-sent rows take consecutive positions and can be in two ranges,
+    so neither a busy day nor a deed sent many times fills one task.
     """
-    per_day = prepared.groupBy(date_col).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        date_col, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__off"))
-    within = Window.partitionBy(date_col).orderBy(id_col)
-    numbered = prepared.select(date_col, id_col).withColumn(
-        "__rn", F.row_number().over(within))
-    return numbered.join(offsets, date_col).select(
-        id_col, date_col,
-        (F.col("__off") + F.col("__rn")).cast("bigint").alias("position"))
+    parts = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(prepared.select(id_col, date_col).withColumn("__copy", F.monotonically_increasing_id())
+                    .repartitionByRange(parts, date_col, id_col, "__copy")
+                    .withColumn("__part", F.spark_partition_id()), "ranged-deeds")
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("__part").count().select(
+        "__part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    within = Window.partitionBy("__part").orderBy(date_col, id_col)
+    # One row per range, as many as there are shuffle partitions.
+    return ranged.withColumn("__rank", F.row_number().over(within)).join(F.broadcast(before), "__part").select(
+        id_col, date_col, (F.col("__before") + F.col("__rank")).cast("bigint").alias("position"))
+
+
+def district_yearly_volume(rows: DataFrame) -> DataFrame:
+    """Deeds and their total registered worth per district and year. Deeds
+    without a worth count but add nothing; ``rows`` must not have gaps filled."""
+    return rows.groupBy("area_name_en", "year").agg(
+        F.count("*").alias("deeds"), F.sum("actual_worth").alias("total_worth"))
+
+
+def price_per_sqft_by_rooms(raw: DataFrame) -> DataFrame:
+    """Yearly mean price per square foot of each room count. The preparation
+    drops that column, so this starts from the export."""
+    kept = C.keep_analysis_window(C.with_deed_date(raw))
+    priced = C.unit_price(C.coerce_numeric(kept, ["actual_worth", "procedure_area"]))
+    return C.clean_text(priced, ["rooms_en"]).groupBy("rooms_en", F.year("deed_date").alias("year")).agg(
+        F.count("*").alias("deeds"), F.count("price_per_sqm").alias("priced_deeds"),
+        F.avg(per_sqft("price_per_sqm")).alias("avg_price_per_sqft"))

@@ -81,28 +81,10 @@ def test_min_norm_least_squares_matches_numpy():
     assert c0 + x2 @ c == pytest.approx(b0 + x @ b, rel=1e-8)
 
 
-def test_regression_scores_example():
-    s = SM.regression_scores([1, 2, 3], [11, 12, 13])
-    assert (s["mse"], s["rmse"], s["mae"], s["r2"]) == (100.0, 10.0, 10.0, -149.0)
-    assert SM.regression_scores([2, 2], [1, 3])["r2"] is None
-
-
-def test_student_t_quantile():
-    assert SM.student_t_quantile(0.975, 33) * 10 == pytest.approx(20.345153, abs=1e-6)
-    assert SM.student_t_quantile(0.975, 1) == pytest.approx(12.7062047, rel=1e-7)
-    assert SM.student_t_quantile(0.5, 5) == pytest.approx(0.0, abs=1e-12)
-
-
-def test_trees_beat_the_mean_on_a_planted_signal():
-    rng = np.random.default_rng(0)
-    x = rng.uniform(-1, 1, size=(40, 3))
-    y = 5 * (x[:, 0] > 0) + rng.normal(scale=0.1, size=40)
-    for name in ("random_forest", "gradient_boosting"):
-        model = SM.make_model(name).fit(x[:30], y[:30])
-        err = np.mean((model.predict(x[30:]) - y[30:]) ** 2)
-        assert err < np.var(y[30:]), name
-        again = SM.make_model(name).fit(x[:30], y[:30]).predict(x[30:])
-        assert np.array_equal(again, model.predict(x[30:]))
+def test_t_quantiles():
+    assert SM.t_975(33) * 10 == pytest.approx(20.345153, abs=1e-6)
+    assert SM.t_975(1) == pytest.approx(12.7062047, rel=1e-7)
+    assert SM.t_975(60) == pytest.approx(2.0003, abs=1e-3)
 
 
 def test_polynomial_forecast_matches_numpy(spark):
@@ -141,24 +123,28 @@ def test_holdout_metrics_example(spark):
     assert (m.test_years, m.mse, m.rmse, m.mae, m.r2) == (3, 100.0, 10.0, 10.0, -149.0)
 
 
-def test_compare_models_segments_in_one_job(spark):
-    rows = []
-    for seg, n in (("long", 20), ("short", 8)):
-        for i, y in enumerate(range(2000, 2000 + n)):
-            rows.append((seg, y, 100.0 + 7 * i + (i % 3), 13))
-    df = spark.createDataFrame(rows, "segment string, year int, price_per_sqft double, "
-                                     "transaction_count bigint")
-    from pyspark.sql import Window
-    w = Window.partitionBy("segment")
-    df = df.withColumn("population_projection", M.population_projection(
-        F.col("year"), F.min("year").over(w), F.max("year").over(w))) \
-        .withColumn("housing_supply_factor", F.col("transaction_count") * 100000 / 3250.0)
-    out = M.compare_models(df, ["segment"])
-    metrics = {(r.segment, r.model): r for r in FC.metrics_table(out, ["segment"]).collect()}
-    assert len(metrics) == 6
-    long_lr = metrics[("long", "linear_regression")]
-    assert long_lr.rmse == pytest.approx(math.sqrt(long_lr.mse))
-    assert long_lr.mae <= long_lr.rmse + 1e-12 and long_lr.r2 <= 1
-    assert metrics[("short", "random_forest")].mse is None  # fewer than 13 years
-    folds = FC.fold_table(out, ["segment"]).filter(F.col("segment") == "long").collect()
+def test_compared_models_of_a_short_history(spark):
+    df = yearly(spark, range(2000, 2010), lambda y: 50.0 + 3 * (y - 2000), lambda y: 10 + y % 4)
+    out = M.compare_models(df)
+    folds = FC.fold_table(out).collect()
     assert len(folds) == 15
+    # Ten years: two for the test, eight in folds of 2, 2, 2, 1 and 1.
+    assert sorted(r.fold_years for r in folds if r.model == "random_forest") == [1, 1, 2, 2, 2]
+    assert all((r.r2 is None) == (r.fold_years < 2) for r in folds)
+    metrics = {r.model: r for r in FC.metrics_table(out).collect()}
+    assert set(metrics) == set(M.MODEL_NAMES)
+    for name, r in metrics.items():
+        assert r.rmse == pytest.approx(math.sqrt(r.mse)) and r.mae <= r.rmse + 1e-12 and r.r2 <= 1
+        held = [f.r2 for f in folds if f.model == name and f.r2 is not None]
+        assert (r.cv_mean, r.cv_std) == pytest.approx((np.mean(held), np.std(held)))
+    # A straight line lies in the space of the linear model.
+    assert metrics["linear_regression"].rmse < 0.1
+    ahead = FC.forecast_by_model(out).collect()
+    assert sorted(r.year for r in ahead) == list(range(2025, 2031))
+    assert all(50 <= r.random_forest <= 77 for r in ahead)
+
+
+def test_no_model_of_a_single_year(spark):
+    out = M.compare_models(yearly(spark, [2000]))
+    assert [(r.mse, r.cv_mean) for r in FC.metrics_table(out).collect()] == [(None, None)] * 3
+    assert FC.fold_table(out).count() == 15
