@@ -19,7 +19,7 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     else:
         hung = hung.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
             least.select("a", F.col("least").alias("b")))
-    return hung.where("a != b").distinct()
+    return hung.where("a != b")
 
 
 def _all_stars(links: DataFrame) -> bool:
@@ -42,5 +42,14 @@ def components(links: DataFrame) -> DataFrame:
     now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a != b").distinct(), "links")
     while not _all_stars(now):
-        now = stored(_to_smallest(_to_smallest(now, True), False), "links")
+        now = stored(_to_smallest(_to_smallest(now, True), False).distinct(), "links")
     return now
+
+
+def with_links(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes``, as ``components`` returns them, joined by further links. Only
+    links between the smallest nodes of classes need to be followed."""
+    between = links.join(classes.toDF("a", "of_a"), "a", "left").join(classes.toDF("b", "of_b"), "b", "left")
+    moved = components(between.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    return stored(classes.join(moved.toDF("b", "to"), "b", "left").select("a", F.coalesce("to", "b").alias("b"))
+                  .unionByName(moved), "classes")

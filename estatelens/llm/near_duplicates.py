@@ -4,11 +4,11 @@ A sketch holds the two occurrence-labelled word 5-grams of a document that a
 hash function ranks lowest, in the order of the text; it is likelier to be
 shared by texts at a small edit distance than by texts with the same 5-grams
 in another order. Exact copies are first reduced to one representative.
-Documents that share two sketches are compared with one member of that group, not
-with each other, so a group of any size gives as many pairs as it has members.
+Documents that share two sketches are compared with two members of that group, not
+with each other, so a group of any size gives at most two pairs per member.
 Each pair is verified by aligning its labelled 5-grams within a band. As the
 similarity of two members need not show in what each has in common with the
-chosen one, this is repeated between classes until no new link turns up.
+chosen ones, this is repeated between classes until no new link turns up.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from estatelens.llm.blocks import (SpanHash, U, byte_table, mix, shingles, signed,
                                    stored, text_blocks, word_spans)
-from estatelens.llm.components import components
+from estatelens.llm.components import with_links
 
 _MARKS = b".,;:!?\"'()"
 # Ids of at most this many documents (64 MB) are broadcast.
@@ -139,41 +139,30 @@ def _verified(least: float):
 
 
 def _shared_keys(kept: DataFrame) -> DataFrame:
-    """A row per document and pair of sketches that it shares with another
-    document. One sketch alone is often shared by texts that have but a passage in
-    common, the more of them the larger the corpus. Sketches are paired with the
-    next one and with the one after it; ``sign`` tells the two kinds apart."""
-    def paired(step: int, sign: int):
-        return F.transform("sketches", lambda s, i: F.struct(
-            F.xxhash64(F.lit(step), i, s, F.element_at("sketches", F.pmod(i + step, F.size("sketches")) + 1))
-            .alias("key"), F.lit(sign).alias("sign")))
-    keys = kept.select("doc", "grams", F.explode(F.concat(paired(1, 1), paired(2, -1))).alias("k")
-                       ).select("doc", "grams", "k.key", "k.sign")
-    return keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key")
-
-
-def _open_keys(shared: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """The rows of keys whose documents are in several classes, each with one
-    member of another class: of the smallest class there for one kind of pairs, of
-    the largest for the other, and another one at each turn."""
-    now = shared.select("doc", "grams", "key", "sign")
-    if classes is None:
-        now = now.withColumn("class", F.col("doc"))
-    else:
-        now = now.join(classes.toDF("doc", "class"), "doc", "left").withColumn("class", F.coalesce("class", "doc"))
-    hubs = now.groupBy("key").agg(F.min_by(
-        F.struct("doc", "grams", "class"),
-        F.struct(F.col("class") * F.col("sign"), F.xxhash64("doc", F.lit(turn)))).alias("hub"),
-        F.min("class").alias("low"), F.max("class").alias("high"))
-    return now.join(hubs.where("low < high").select("key", "hub"), "key")
-
-
-def _candidates(open_keys: DataFrame, least: float) -> DataFrame:
-    return (open_keys.where(
-        (F.col("class") != F.col("hub.class"))
-        & (F.least("grams", "hub.grams") >= least * F.greatest("grams", "hub.grams")))
-        .select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b"))
-        .distinct())
+    """Each document that shares a pair of sketches with another, and the keys of
+    all such pairs. One sketch alone is often shared by texts that have but a
+    passage in common, the more of them the larger the corpus. Each sketch is
+    paired with the next one and with the one after it."""
+    def paired(step: int):
+        return F.transform("sketches", lambda s, i: F.xxhash64(
+            F.lit(step), i, s, F.element_at("sketches", F.pmod(i + step, F.size("sketches")) + 1)))
+    rows = kept.select("doc", "grams", F.explode(F.concat(paired(1), paired(2))).alias("key"))
+    common = rows.groupBy("key").count().where("count > 1").select("key")
+    return rows.join(common, "key").groupBy("doc").agg(F.first("grams").alias("grams"), F.collect_list("key").alias("keys"))
+
+
+def _candidates(shared: DataFrame, classes: DataFrame, turn: int, least: float) -> DataFrame:
+    """Pairs of each document with two others that share a key: one of the
+    smallest class there and one of the largest, others at each turn."""
+    rows = shared.join(classes.toDF("doc", "class"), "doc", "left").select(
+        "doc", "grams", F.coalesce("class", "doc").alias("class"), F.explode("keys").alias("key"))
+    member, rank = F.struct("doc", "grams", "class"), F.struct("class", F.xxhash64("doc", F.lit(turn)))
+    ends = rows.groupBy("key").agg(F.min_by(member, rank).alias("low"), F.max_by(member, rank).alias("high"))
+    return (rows.join(ends.where("low.class < high.class"), "key")
+            .select("doc", "grams", "class", F.explode(F.array("low", "high")).alias("hub"))
+            .where((F.col("class") != F.col("hub.class"))
+                   & (F.least("grams", "hub.grams") >= least * F.greatest("grams", "hub.grams")))
+            .select(F.greatest("doc", "hub.doc").alias("a"), F.least("doc", "hub.doc").alias("b")).distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
@@ -201,21 +190,19 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
         F.min("doc").alias("doc"), F.first("grams").alias("grams"),
         F.first("sketches").alias("sketches")), "distinct-texts")
     shared = stored(_shared_keys(kept), "shared-sketches")
-    ids = shared.select("doc").distinct()
+    ids = shared.select("doc")
     if ids.count() <= _BROADCAST_IDS:
         ids = F.broadcast(ids)
     labels = stored(texts.join(ids, "doc", "left_semi")
                     .mapInArrow(_sequences(k), "doc long, labels binary"), "gram-sequences")
     classes = docs.sparkSession.createDataFrame([], "a long, b long")
     for turn in count():
-        # Keys within one class stay so: classes only grow.
-        shared = stored(_open_keys(shared, classes if turn else None, turn), "open-sketches")
-        found = stored(_candidates(shared, similarity)
+        found = stored(_candidates(shared, classes, turn, similarity)
                        .join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
                        .mapInArrow(_verified(similarity), "a long, b long"), "near-links")
         if found.isEmpty():
             break
-        classes = components(classes.unionByName(found) if turn else found)
+        classes = with_links(classes, found)
     return (sketched.select("doc", "hash1", "hash2")
             .join(kept.select("hash1", "hash2", F.col("doc").alias("a")), ["hash1", "hash2"])
             .join(classes, "a", "left")
