@@ -107,19 +107,36 @@ def _questions(rows: list, k: int) -> list[Questions]:
 
 def _fitting(q: Questions, item: int, at: np.ndarray, place: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
     """Which matched windows count. These are the ones with the question's own
-    values, or, if more, those of a passage that replaces every value in one way."""
-    same, passages, last = np.zeros(len(at), bool), [], None
+    values, or, if more, those of a passage that replaces every value in one way.
+
+    A window that the question holds twice matches at both words, so a passage is
+    followed by the distance between its place and the question's word. Where
+    words were put in or left out, it goes on at the nearest other distance."""
+    same, passages = np.zeros(len(at), bool), []
+    along: dict[int, int] = {}  # the passage at each distance
+    ending: dict[int, int] = {}  # the latest passage that ends at each word
+    ends: list[tuple[int, int]] = []
     for i in np.lexsort((at, place)).tolist():
         a, p = int(at[i]), int(place[i])
         n = min(k, len(q.values[item]) - a)
         slot = q.slots[item][a:a + n]
         pairs = set(zip(q.values[item][a:a + n][slot].tolist(), values[p:p + n][slot].tolist()))
         same[i] = all(old == new for old, new in pairs)
-        if last is None or a <= last:
+        goes_on = lambda x: ends[x][0] < a and ends[x][1] < p
+        to = along.get(p - a)
+        if to is None or not goes_on(to):
+            to = min((x for x in ending.values() if goes_on(x)), default=None,
+                     key=lambda x: abs(p - a - ends[x][1] + ends[x][0]))
+        if to is None:
+            to = len(passages)
             passages.append((set(), []))
-        last = a
-        passages[-1][0].update(pairs)
-        passages[-1][1].append(i)
+            ends.append((a, p))
+        elif ending.get(ends[to][0]) == to:
+            del ending[ends[to][0]]
+        ends[to] = a, p
+        along[p - a] = ending[a] = to
+        passages[to][0].update(pairs)
+        passages[to][1].append(i)
     whole = max((rows for pairs, rows in passages if len({old for old, _ in pairs}) == len(pairs)), key=len, default=[])
     if len(whole) > len(np.unique(at[same])):
         same[:] = False

@@ -37,3 +37,15 @@ def test_empty_tables_and_repeated_rows(spark):
     assert pairs(benchmark_leaks(none, items)) == [] and pairs(benchmark_leaks(docs, items.limit(0))) == []
     assert pairs(benchmark_leaks(docs, items)) == [(0, 7), (1, 7), (1, 7)]
     assert without_leaks(docs, items.limit(0)).count() == 3 and without_leaks(docs, items).count() == 0
+
+
+def test_finds_questions_with_parallel_clauses_and_other_values(spark):
+    question = "Ann buys 3 apples at 2 dollars each and Bob buys 4 apples at 5 dollars each so who pays more"
+    other = "Cleo buys 6 apples at 7 dollars each and Dan buys 8 apples at 9 dollars each so who pays more"
+    longer = other.replace("each and", "each today and")
+    mixed = "Cleo buys 6 apples at 7 dollars each"
+    docs = spark.createDataFrame([(i, f"first some words {t} and then some more", "") for i, t in enumerate(
+        (question, other, longer, mixed))], DOCS)
+    found = benchmark_leaks(docs, spark.createDataFrame([(1, question, "")], ITEMS), share=0.7)
+    assert pairs(found) == [(0, 1), (1, 1), (2, 1)]
+    assert pairs(found.where("share > 0.99")) == [(0, 1), (1, 1)]
