@@ -210,11 +210,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each class, that of the smallest ``doc_id``;
-    of rows that repeat an id, one stays. Rows without an id stay."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(
-        first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    """The documents with one of each class, that of the smallest ``doc_id``.
+    Rows that repeat an id are documents of their own if their texts differ.
+    Rows without an id stay."""
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    keyed = docs.where("doc_id is not null").withColumn("text_key", key).dropDuplicates(["text_key"])
+    classes = near_duplicate_classes(keyed.select(F.col("text_key").alias("doc_id"), "text"))
+    first = (keyed.select("doc_id", "text_key").join(classes.toDF("text_key", "class_id"), "text_key")
+             .groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("least")).select("least.text_key"))
+    return keyed.join(first, "text_key", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from estatelens.llm.near_duplicates import near_duplicate_classes
+from estatelens.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, class_id string"
 
@@ -52,3 +52,11 @@ def test_missing_ids_texts_and_empty_table(spark):
     out = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id, r.class_id) for r in out) == [(1, 1), (2, 1), (3, 3)]
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_different_texts_with_the_same_id_stay(spark):
+    rows = [(1, "a b c d e f", "x"), (2, "a b c d e f", "x"), (2, "g h i j k l", "x"), (2, "g h i j k l", "x"),
+            (3, "m n o p q r", "x"), (3, "s t u v w x", "x"), (None, "a b c d e f", "x")]
+    out = without_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == [
+        (0, "a b c d e f"), (1, "a b c d e f"), (2, "g h i j k l"), (3, "m n o p q r"), (3, "s t u v w x")]
