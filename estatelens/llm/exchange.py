@@ -140,7 +140,8 @@ def _repeated(table: pa.Table, roles: bool = False) -> pa.Table:
 def answers(asked: DataFrame, answer: Callable[[pa.Table], pa.Table] = _repeated,
             schema: str = "block long, keys binary, counts binary") -> DataFrame:
     """What the buckets say, a row per block that gets an answer."""
-    said = asked.groupBy("bucket").applyInArrow(answer, schema)
+    # Spark would also pass the key to a function with a second parameter.
+    said = asked.groupBy("bucket").applyInArrow(lambda table: answer(table), schema)
     names = [c for c in said.columns if c != "block"]
     return said.groupBy("block").agg(F.collect_list(F.struct(*names)).alias("answers"))
 
