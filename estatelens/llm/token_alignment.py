@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,7 +64,7 @@ class TokenizerPair:
         return self._b.id_to_piece(i).replace("▁", " ").encode()
 
     def _encode_a(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, units: list[str]) -> None:
         for start in range(0, len(units), 20_000):
@@ -72,12 +73,12 @@ class TokenizerPair:
             for unit, ids in zip(part, self._b.encode([u[1:] for u in part], num_threads=1)):
                 if unit == " ":  # no space is added to an empty text
                     ids = [self._b.piece_to_id("▁")]
-                self._units[1][unit] = np.array(ids, "<u4").tobytes()
+                self._units[1][unit] = array("I", ids).tobytes()
                 if b"".join([self._b_bytes[i] for i in ids]) != unit.encode():
                     self._changed.add(unit)
 
     def __call__(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
-        """Ids of a space and the text as little-endian unsigned 32-bit numbers.
+        """Ids of a space and the text as unsigned 32-bit numbers.
         Both are empty for an empty text and one that (b) changes."""
         split = [_UNIT.findall(" " + t) if t else [] for t in texts]
         a, b = self._units
@@ -98,36 +99,36 @@ class TokenizerPair:
                 self._changed.discard(unit)
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """For each group its end in either list: the number of tokens up to there.
     ``a`` and ``b`` hold the rising ends of tokens and finish alike."""
-    of_a, of_b = [], []
+    starts, stops, shifts = [], [], []
     i = j = 0
     while i < len(a):
-        step = 1
-        while step:
+        # The two sides differ: catch up token by token until both cut.
+        here, there = a[i], b[j]
+        while here != there:
+            if here < there:
+                i += 1
+                here = a[i]
+            else:
+                j += 1
+                there = b[j]
+        starts.append(i)
+        shifts.append(j - i)
+        i, j, step = i + 1, j + 1, 1
+        # Tokens now pair up at this shift: jump twice as far each time.
+        while i < len(a) and a[i] == b[j]:
             run = a[i:i + step]
-            if run and run == b[j:j + step]:
-                of_a.extend(range(i + 1, i + 1 + len(run)))
-                of_b.extend(range(j + 1, j + 1 + len(run)))
+            if run == b[j:j + step]:
                 i, j, step = i + len(run), j + len(run), 2 * step
-            elif step > 2:
-                step //= 4  # the stretch just before had half this length
             else:
-                break
-        if i < len(a):
-            here, there = a[i], b[j]
-            while here != there:
-                if here < there:
-                    i += 1
-                    here = a[i]
-                else:
-                    j += 1
-                    there = b[j]
-            i, j = i + 1, j + 1
-            of_a.append(i)
-            of_b.append(j)
-    return of_a, of_b
+                i, j, step = i + 1, j + 1, 1
+        stops.append(i)
+    first, shift = np.array(starts, np.int64), np.array(shifts, np.int64)
+    size = np.array(stops, np.int64) - first
+    of_a = np.arange(1, size.sum() + 1) + np.repeat(first - (np.cumsum(size) - size), size)
+    return of_a, of_a + np.repeat(shift, size)
 
 
 class Aligned(NamedTuple):
@@ -147,9 +148,9 @@ class Aligned(NamedTuple):
 def align(pair: TokenizerPair, texts: list[str | None]) -> Aligned:
     ids = list(zip(*pair(texts)))
     (a, b), (a_offsets, b_offsets) = zip(*[
-        (np.frombuffer(b"".join(x), "<u4").astype(np.int64), np.cumsum([0] + [len(t) // 4 for t in x])) for x in ids])
+        (np.frombuffer(b"".join(x), np.uint32).astype(np.int64), np.cumsum([0] + [len(t) // 4 for t in x])) for x in ids])
     a_ends, b_ends = np.cumsum(pair.a_sizes[a]), np.cumsum(pair.b_sizes[b])
-    a_groups, b_groups = np.array(common_ends(a_ends.tolist(), b_ends.tolist()), np.int64)
+    a_groups, b_groups = common_ends(a_ends.tolist(), b_ends.tolist())
     offsets = np.searchsorted(a_groups, a_offsets, "right")
     return Aligned(a, b, a_ends, b_ends, a_offsets, b_offsets, a_groups, b_groups, offsets)
 

@@ -90,8 +90,10 @@ def test_common_ends_of_any_lists():
         size = rng.randint(1, 60)
         a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in "ab")
         both = sorted({*a} & {*b})
-        assert common_ends(a, b) == ([a.index(x) + 1 for x in both], [b.index(x) + 1 for x in both])
-    assert common_ends([], []) == ([], [])
+        of_a, of_b = common_ends(a, b)
+        assert of_a.tolist() == [a.index(x) + 1 for x in both]
+        assert of_b.tolist() == [b.index(x) + 1 for x in both]
+    assert [len(x) for x in common_ends([], [])] == [0, 0]
 
 
 def test_repeated_and_missing_ids_and_empty_table(spark):
