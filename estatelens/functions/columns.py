@@ -28,6 +28,9 @@ DEED_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
 # point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# A whole number, also as tools write it that keep whole numbers as doubles.
+WHOLE_PATTERN = r"^([+-]?[0-9]+)([.]0*)?\z"
+
 # Leading or trailing white space of any kind, tabs and Unicode spaces
 # included.
 EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
@@ -66,6 +69,13 @@ def to_finite_double(c: Column | str, data_type: T.DataType) -> Column:
                   value)
 
 
+def to_whole_number(c: Column | str, data_type: T.DataType) -> Column:
+    """Text holding a whole number (``12`` or ``12.0``) to an integer type;
+    other text and numbers beyond the type become null."""
+    c = _col(c)
+    return F.when(c.rlike(WHOLE_PATTERN), F.regexp_extract(c, WHOLE_PATTERN, 1).try_cast(data_type))
+
+
 def safe_divide(num: Column | str, den: Column | str) -> Column:
     """Division that yields null for a null side or a zero divisor."""
     return F.try_divide(_col(num), _col(den))

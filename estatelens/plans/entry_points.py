@@ -140,6 +140,11 @@ def prepare_transactions(spark, folder):
     return J.run_prepare(_deeds(spark, folder), _out(spark, "prepared"))
 
 
+def prepared_csv_exchange(spark, folder):
+    out = _out(spark, "prepared-exchange")
+    return J.run_csv_exchange(J.run_prepare(_deeds(spark, folder), out), out)
+
+
 def training_features(spark, folder):
     return M.training_features(_prepared(spark, folder))
 

@@ -12,13 +12,13 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.plans import forecast as FC
 from estatelens.plans import reports as R
 from estatelens.plans.prepare import Preparation, cleaning_audit, rejected_rows
-from estatelens.sources import write_table
+from estatelens.sources import read_csv_table, read_export_csv, write_csv_table, write_table
 
 
 def _store(tables: Mapping[str, DataFrame], output: str) -> dict[str, str]:
@@ -39,6 +39,19 @@ def run_prepare(raw: DataFrame, output: str, block_rows: int | None = None
     return stored.select(*prep.prepared.columns)
 
 
+def run_csv_load(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Store the register's CSV export as the typed deed table."""
+    path = write_table(read_export_csv(spark, source), os.path.join(output, "deeds"))
+    return spark.read.parquet(path)
+
+
+def run_csv_exchange(prepared: DataFrame, output: str) -> DataFrame:
+    """Hand the prepared table on as CSV, replacing what an earlier run wrote,
+    and read it back with its types."""
+    path = write_csv_table(prepared, os.path.join(output, "prepared_transactions_csv"))
+    return read_csv_table(prepared.sparkSession, path, prepared.schema)
+
+
 def run_report_rows(raw: DataFrame, output: str) -> DataFrame:
     """Store the rows every report reads (``Preparation.report_rows``),
     partitioned by year, and return the stored copy, so a job writing

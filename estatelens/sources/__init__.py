@@ -1,12 +1,12 @@
 """Readers and writers for the deed export and the result tables."""
 
+from estatelens.sources.csv_tables import read_csv_table, read_export_csv, write_csv_table
 from estatelens.sources.tables import (
     AMENDMENT_SCHEMA,
     DEED_SCHEMA,
     PROJECT_SCHEMA,
     read_amendments,
     read_deeds,
-    read_export_csv,
     read_projects,
     read_table,
     require_columns,
@@ -16,6 +16,6 @@ from estatelens.sources.tables import (
 
 __all__ = [
     "AMENDMENT_SCHEMA", "DEED_SCHEMA", "PROJECT_SCHEMA", "read_amendments",
-    "read_deeds", "read_export_csv", "read_projects", "read_table",
-    "require_columns", "write_table", "write_tables",
+    "read_csv_table", "read_deeds", "read_export_csv", "read_projects", "read_table",
+    "require_columns", "write_csv_table", "write_table", "write_tables",
 ]

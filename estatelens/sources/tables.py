@@ -75,19 +75,11 @@ PROJECT_SCHEMA = T.StructType([
 
 # Columns the preparation job cannot run without.
 REQUIRED_DEED_COLUMNS = (
-    "transaction_id", "instance_date", "procedure_area", "actual_worth",
+    "transaction_id", "procedure_id", "trans_group_id", "instance_date", "procedure_area", "actual_worth",
     "meter_sale_price", "rent_value", "meter_rent_price", "property_type_en",
     "property_usage_en", "area_name_en",
 )
 
-# Text tokens a CSV export writes for a missing value.
-CSV_NULL_TOKENS = (
-    "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null",
-    "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN",
-    "-1.#QNAN",
-)
-
-
 def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Fail fast, naming every required column the input lacks."""
     missing = [c for c in columns if c not in df.columns]
@@ -130,42 +122,9 @@ def read_projects(spark: SparkSession, path: str) -> DataFrame:
                             "project_status"])
 
 
-def read_export_csv(spark: SparkSession, path: str,
-                    schema: T.StructType = DEED_SCHEMA,
-                    multi_line: bool = False) -> DataFrame:
-    """Read a header CSV export by column name.
-
-    Every field is read as text first, so that column order in the file does
-    not matter and extra columns pass through; the export's missing-value
-    tokens become null, and the schema's columns are then cast by name. Fields
-    with line breaks need ``multi_line``, which reads each file in one task.
-    """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multi_line).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", None).option("emptyValue", "")
-           .csv(path))
-    tokens = list(CSV_NULL_TOKENS)
-    typed = raw.select([
-        F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c)
-        for c in raw.columns
-    ])
-    return require_columns(conform(typed, schema), REQUIRED_DEED_COLUMNS)
-
-
-def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = (),
-                fmt: str = "parquet") -> str:
+def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> str:
     """Overwrite one result table; a rerun replaces it instead of appending."""
-    writer = df.write.mode("overwrite").format(fmt)
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    if fmt == "csv":
-        writer = (writer.option("header", True)
-                  .option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False))
-    writer.save(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return path
 
 
