@@ -103,20 +103,21 @@ def rank_by_price(profile: DataFrame, name: str,
     return profile.withColumn("price_rank", F.row_number().over(w).cast("int"))
 
 
-def location_profile(df: DataFrame, by: str,
-                     mode_cols: Sequence[tuple[str, str]]) -> DataFrame:
+def location_profile(df: DataFrame, by: str, mode_cols: Sequence[tuple[str, str]],
+                     medians: DataFrame | None = None) -> DataFrame:
     """Per known location: count of priced rows, rounded mean, median and
     sample deviation of price per square foot, rounded mean worth, modal
-    categories, and price rank."""
+    categories, and price rank. ``medians`` (``by``, ``median``) saves computing
+    them again."""
     rows = with_price_per_sqft(known(df, by))
     stats = rows.groupBy(by).agg(
         F.count(PRICE).alias("number_of_properties"),
         round_half_even(F.avg(PRICE)).alias("avg_price_per_sqft"),
         round_half_even(F.stddev_samp(PRICE)).alias("std_price_per_sqft"),
         round_half_even(F.avg("actual_worth")).alias("avg_actual_worth"))
-    medians = group_quantiles(rows, [by], [PRICE], [0.5]).select(
-        by, round_half_even(quantile_name(PRICE, 0.5)).alias("median_price_per_sqft"))
-    stats = stats.join(medians, by).select(
+    if medians is None:
+        medians = group_quantiles(rows, [by], [PRICE], [0.5]).withColumnRenamed(quantile_name(PRICE, 0.5), "median")
+    stats = stats.join(medians.select(by, round_half_even("median").alias("median_price_per_sqft")), by, "left").select(
         by, "number_of_properties", "avg_price_per_sqft", "median_price_per_sqft",
         "std_price_per_sqft", "avg_actual_worth")
     for col, alias in mode_cols:
@@ -124,15 +125,17 @@ def location_profile(df: DataFrame, by: str,
     return rank_by_price(stats, by)
 
 
+# (column, name of its most common value) of each location report.
+LANDMARK_MODES = (("property_type_en", "most_common_property_type"),)
+MALL_MODES = (*LANDMARK_MODES, ("property_usage_en", "most_common_usage"))
+
+
 def mall_profile(df: DataFrame) -> DataFrame:
-    return location_profile(df, "nearest_mall_en", [
-        ("property_type_en", "most_common_property_type"),
-        ("property_usage_en", "most_common_usage")])
+    return location_profile(df, "nearest_mall_en", MALL_MODES)
 
 
 def landmark_profile(df: DataFrame) -> DataFrame:
-    return location_profile(df, "nearest_landmark_en", [
-        ("property_type_en", "most_common_property_type")])
+    return location_profile(df, "nearest_landmark_en", LANDMARK_MODES)
 
 
 def location_overview(df: DataFrame, kinds: Sequence[str] = ("mall", "landmark")

@@ -45,14 +45,8 @@ def _prepared(spark: SparkSession, folder: str) -> DataFrame:
     return _prep(spark, folder).prepared
 
 
-def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared rows as the reports read them: same rows, without the
-    code, sequence and district columns none of them uses."""
-    return _prep(spark, folder).report_rows
-
-
 def _price_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows for reports that read prices, dates and labels only."""
+    """The prepared rows for reports that read prices, dates and labels only."""
     return _prep(spark, folder).price_rows
 
 
@@ -172,10 +166,12 @@ def peak_year(spark, folder):
     return A.peak_year(A.yearly_average_price(_price_rows(spark, folder)))
 
 
-def _stored(spark, folder, out):
-    """Prepare once into the run's folder and read the stored rows back, so
-    a job writing several tables never recomputes the preparation."""
-    return J.run_report_rows(_deeds(spark, folder), out)
+def _location_rows(spark, folder):
+    return _prep(spark, folder).report_table(R.LOCATION_REPORT_COLUMNS, ["actual_worth"])
+
+
+def _summary_rows(spark, folder):
+    return _prep(spark, folder).report_table(R.SUMMARY_COLUMNS, ["procedure_area", "actual_worth"])
 
 
 def yearly_price_analysis(spark, folder):
@@ -188,21 +184,21 @@ def segment_yearly_price_analysis(spark, folder):
 
 
 def mall_profile(spark, folder):
-    return A.mall_profile(_report_rows(spark, folder))
+    return A.mall_profile(_location_rows(spark, folder))
 
 
 def landmark_profile(spark, folder):
-    return A.landmark_profile(_report_rows(spark, folder))
+    return A.landmark_profile(_location_rows(spark, folder))
 
 
 def mall_analysis(spark, folder):
     out = _out(spark, "mall-report")
-    return J.run_mall_analysis(_stored(spark, folder, out), out)
+    return J.run_mall_analysis(_location_rows(spark, folder), out)
 
 
 def landmark_analysis(spark, folder):
     out = _out(spark, "landmark-report")
-    return J.run_landmark_analysis(_stored(spark, folder, out), out)
+    return J.run_landmark_analysis(_location_rows(spark, folder), out)
 
 
 def location_overview(spark, folder):
@@ -244,12 +240,12 @@ def dataset_span(spark, folder):
 
 
 def describe_numeric(spark, folder):
-    return A.describe_numeric(_report_rows(spark, folder))
+    return A.describe_numeric(_summary_rows(spark, folder))
 
 
 def dataset_summary(spark, folder):
     out = _out(spark, "summary")
-    return J.run_dataset_summary(_stored(spark, folder, out), out)
+    return J.run_dataset_summary(_summary_rows(spark, folder), out)
 
 
 def price_box_summary(spark, folder):

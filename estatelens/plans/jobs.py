@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from estatelens.sources import read_csv_table, read_export_csv, write_csv_table,
 
 
 def _store(tables: Mapping[str, DataFrame], output: str) -> dict[str, str]:
-    return {name: write_table(df, os.path.join(output, name))
-            for name, df in tables.items()}
+    """Overwrite each table. Most are small, so some are written side by side to
+    keep the cluster busy."""
+    with ThreadPoolExecutor(4) as pool:
+        return dict(zip(tables, pool.map(
+            lambda name: write_table(tables[name], os.path.join(output, name)), tables)))
 
 
 def run_prepare(raw: DataFrame, output: str, block_rows: int | None = None
@@ -52,16 +56,6 @@ def run_csv_exchange(prepared: DataFrame, output: str) -> DataFrame:
     return read_csv_table(prepared.sparkSession, path, prepared.schema)
 
 
-def run_report_rows(raw: DataFrame, output: str) -> DataFrame:
-    """Store the rows every report reads (``Preparation.report_rows``),
-    partitioned by year, and return the stored copy, so a job writing
-    several report tables prepares the export only once."""
-    rows = Preparation(raw).report_rows
-    path = os.path.join(output, "report_rows")
-    write_table(rows, path, partition_by=["year"])
-    return raw.sparkSession.read.parquet(path).select(*rows.columns)
-
-
 def run_quarantine(raw: DataFrame, output: str) -> DataFrame:
     """Store the raw rows the preparation drops, all columns and a reason."""
     path = os.path.join(output, "quarantine_rejected_rows")

@@ -16,6 +16,7 @@ rows, so every count there describes exactly what the job did.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from estatelens.functions import in_analysis_window
 from estatelens.operators import cleaning as C
+from estatelens.operators.joins import stored
 from estatelens.operators.sequence import DEFAULT_BLOCK_ROWS, sequence_features
 from estatelens.sources.tables import REQUIRED_DEED_COLUMNS, require_columns
 
@@ -101,6 +103,15 @@ class Preparation:
         reports that read no other number start here and need no medians."""
         return C.clean_text(C.usage_flags(self.coerced))
 
+    def report_table(self, columns: Sequence[str], fill: Sequence[str]) -> DataFrame:
+        """The report rows with only the given columns, stored once for jobs that
+        read them often; of the numbers, gaps are filled in ``fill`` alone."""
+        raw_type = F.col("property_type_en").alias("__raw_type")
+        rows = stored(C.clean_text(C.usage_flags(self.coerced.select("*", raw_type)))
+                      .select("__raw_type", *columns), "report-rows")
+        medians = C.group_medians(rows, fill, "__raw_type")
+        return C.fill_from_medians(rows, medians, fill, "__raw_type").select(*columns)
+
     @cached_property
     def mapping(self) -> DataFrame:
         """(column_name, label, code) for the categorical columns, built

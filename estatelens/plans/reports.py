@@ -6,6 +6,8 @@ stores every table under one folder, replacing what a previous run wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +37,25 @@ def dataset_summary(prepared: DataFrame) -> tuple[DataFrame, dict[str, DataFrame
     }
 
 
-def _location_tables(prepared: DataFrame, kind: str, profile: DataFrame
-                     ) -> dict[str, DataFrame]:
+# Columns that the location reports and the summary read.
+LOCATION_REPORT_COLUMNS = ("transaction_id", "year", "price_per_sqm", "actual_worth", "property_type_en",
+                           "property_usage_en", *A.LOCATION_COLUMNS.values())
+SUMMARY_COLUMNS = ("instance_date", "price_per_sqm", "procedure_area", "actual_worth", "property_type_en",
+                   "trans_group_en")
+
+
+def _location_tables(prepared: DataFrame, kind: str, mode_cols: Sequence[tuple[str, str]]
+                     ) -> tuple[DataFrame, dict[str, DataFrame]]:
     col = A.LOCATION_COLUMNS[kind]
     rows = A.known(prepared, col)
     box = stored(A.box_summary(rows, [kind]))
-    breakdowns = [b for b in A.BREAKDOWNS if b[1] == kind]
-    return {
-        "location_overview": A.location_overview(prepared, [kind]),
+    # The middle of each box is the median that the profile reports.
+    medians = box.select(F.col("group_value").alias(col), "median")
+    profile = stored(A.location_profile(rows, col, mode_cols, medians))
+    return profile, {
+        "location_overview": A.location_overview(rows, [kind]),
         "location_extremes": A.location_extremes({kind: profile}),
-        "location_breakdown": A.location_breakdown(rows, breakdowns),
+        "location_breakdown": A.location_breakdown(rows, [b for b in A.BREAKDOWNS if b[1] == kind]),
         "price_box_summary": box,
         "price_box_outliers": A.box_outliers(rows, box, [kind]),
     }
@@ -53,17 +64,14 @@ def _location_tables(prepared: DataFrame, kind: str, profile: DataFrame
 def mall_analysis(prepared: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Mall profile with overview, extremes, breakdowns by type and usage,
     the mall-by-year price table and box-plot figures as side tables."""
-    profile = A.mall_profile(prepared)
-    tables = _location_tables(prepared, "mall", profile)
-    tables["mall_price_trend"] = A.price_trend_pivot(prepared)
-    return profile, tables
+    profile, tables = _location_tables(prepared, "mall", A.MALL_MODES)
+    return profile, tables | {"mall_price_trend": A.price_trend_pivot(prepared)}
 
 
 def landmark_analysis(prepared: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Landmark profile with overview, extremes, breakdown by type and
     box-plot figures as side tables."""
-    profile = A.landmark_profile(prepared)
-    return profile, _location_tables(prepared, "landmark", profile)
+    return _location_tables(prepared, "landmark", A.LANDMARK_MODES)
 
 
 def price_per_sqft_rows(prepared: DataFrame) -> DataFrame:

@@ -53,3 +53,39 @@ def test_values_of_very_different_size(spark):
     assert [row[quantile_name("v", p)] for p in (0.0, 0.25, 0.5, 1.0)] == [_brute(vals, p) for p in (0.0, 0.25, 0.5, 1.0)]
     empty = group_quantiles(spark.createDataFrame([], "v double"), [], ["v"], [0.5]).first()
     assert (empty["v_n"], empty["v_p50"]) == (0, None)
+
+
+def test_ranges_that_miss_are_widened(spark, monkeypatch):
+    """With a sketch that is off by a tenth of the values, results stay exact."""
+    from pyspark.sql import functions as F
+
+    from estatelens.operators import quantiles as Q
+    rnd = random.Random(5)
+    rows = [("a", rnd.gauss(0, 9)) for _ in range(9000)] + [("b", float(rnd.randint(0, 3))) for _ in range(900)]
+    sketched = Q._sketched
+
+    def off(stacked, probs, accuracy):
+        sketch = sketched(stacked, probs, accuracy)
+        wrong = sketched(stacked.withColumn("__v", F.col("__v") + F.when(F.col("__v").between(-9, 9), 3).otherwise(0)),
+                         probs, accuracy)
+        names = [c for c in sketch.columns if c.startswith("__ranges")]
+        last = len(Q._margins(accuracy)) - 1
+        whole = sketch.select("__key", "__of", "__n", *[F.col(c)[last].alias(f"w{c}") for c in names])
+        return wrong.drop("__n").join(whole, ["__key", "__of"]).select(
+            "__key", "__of", "__n", *[F.concat(F.slice(c, 1, last), F.array(f"w{c}")).alias(c) for c in names])
+
+    monkeypatch.setattr(Q, "_sketched", off)
+    got = Q.group_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], ["v"], [0.1, 0.5, 0.99])
+    for r in got.collect():
+        vals = [v for g, v in rows if g == r.g]
+        assert r.v_n == len(vals) and abs(r.v_p10 - _brute(vals, 0.1)) + abs(r.v_p50 - _brute(vals, 0.5)) < 1e-9
+        assert abs(r.v_p99 - _brute(vals, 0.99)) < 1e-9
+
+
+def test_large_groups_get_a_finer_sketch(spark, monkeypatch):
+    from estatelens.operators import quantiles as Q
+    monkeypatch.setattr(Q, "LARGE_GROUP", 1000)
+    monkeypatch.setattr(Q, "ACCURACY", 20)
+    vals = [float(i * 7919 % 50021) for i in range(50000)]
+    row = Q.group_quantiles(spark.createDataFrame([(v,) for v in vals], "v double"), [], ["v"], [0.25, 0.5]).first()
+    assert (row["v_p25"], row["v_p50"]) == (_brute(vals, 0.25), _brute(vals, 0.5))
