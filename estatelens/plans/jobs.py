@@ -36,7 +36,7 @@ def run_prepare(raw: DataFrame, output: str, block_rows: int | None = None
     and the cleaning audit; return the stored prepared table."""
     prep = Preparation(raw) if block_rows is None else Preparation(raw, True, block_rows)
     path = os.path.join(output, "prepare_transactions")
-    write_table(prep.prepared, path, partition_by=["year"])
+    write_table(prep.prepared, path, ["year"])
     _store({"label_mapping": prep.mapping, "cleaning_audit": cleaning_audit(prep)},
            output)
     stored = raw.sparkSession.read.parquet(path)
@@ -116,44 +116,28 @@ def run_model_comparison(prepared: DataFrame, output: str) -> DataFrame:
 
 def refresh_reports(raw: DataFrame, output: str) -> DataFrame:
     """Prepare once, store, and rebuild every report table from the stored
-    rows. Returns (table_name, row_count) for every table written."""
+    rows. Returns (table_name, row_count) for every table written.
+
+    The reports run side by side: the model comparison consists of many short
+    jobs that leave most of a cluster idle.
+    """
     spark = raw.sparkSession
     prep = Preparation(raw)
-    prepared_path = os.path.join(output, "prepare_transactions")
-    write_table(prep.prepared, prepared_path, partition_by=["year"])
-    stored = spark.read.parquet(prepared_path).select(*prep.prepared.columns)
-
-    tables: dict[str, list[DataFrame]] = {}
-
-    def add(name: str, df: DataFrame) -> None:
-        tables.setdefault(name, []).append(df)
-
-    add("label_mapping", prep.mapping)
-    add("cleaning_audit", cleaning_audit(prep))
-    main, side = R.dataset_summary(stored)
-    add("dataset_summary", main)
-    for k, v in side.items():
-        add(k, v)
-    add("yearly_price_analysis", R.yearly_price_analysis(stored))
-    for job, name in ((R.mall_analysis, "mall_analysis"),
-                      (R.landmark_analysis, "landmark_analysis")):
-        main, side = job(stored)
-        add(name, main)
-        for k, v in side.items():
-            add(k, v)
-    main, side = FC.polynomial_forecast_tables(stored)
-    for k, v in side.items():
-        add(k, v)
-    main, side = FC.model_comparison_tables(stored)
-    for k, v in side.items():
-        if k != "correlation_matrix":
-            add(k, v)
-
-    counts = [("prepare_transactions", spark.read.parquet(prepared_path).count())]
-    for name, parts in tables.items():
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p)
-        path = write_table(df, os.path.join(output, name))
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    path = write_table(prep.prepared, os.path.join(output, "prepare_transactions"), ["year"])
+    stored = spark.read.parquet(path).select(*prep.prepared.columns)
+
+    reports = {"model_comparison": FC.model_comparison_tables, "polynomial_forecast": FC.polynomial_forecast_tables,
+               "mall_analysis": R.mall_analysis, "landmark_analysis": R.landmark_analysis,
+               "dataset_summary": R.dataset_summary}
+    tables: dict[str, DataFrame] = {"label_mapping": prep.mapping, "cleaning_audit": cleaning_audit(prep),
+                                    "yearly_price_analysis": R.yearly_price_analysis(stored)}
+    with ThreadPoolExecutor(len(reports)) as pool:
+        made = list(pool.map(lambda report: report(stored), reports.values()))
+    # The forecast writes the same correlations.
+    made[0][1].pop("correlation_matrix")
+    for name, (main, side) in zip(reports, made):
+        for name, df in {name: main, **side}.items():
+            tables[name] = tables[name].unionByName(df) if name in tables else df
+    paths = {"prepare_transactions": path, **_store(tables, output)}
+    return spark.createDataFrame([(name, spark.read.parquet(p).count()) for name, p in paths.items()],
+                                 "table_name string, row_count bigint")

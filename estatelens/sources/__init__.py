@@ -10,6 +10,7 @@ from estatelens.sources.tables import (
     read_projects,
     read_table,
     require_columns,
+    write_partitions,
     write_table,
     write_tables,
 )
@@ -17,5 +18,5 @@ from estatelens.sources.tables import (
 __all__ = [
     "AMENDMENT_SCHEMA", "DEED_SCHEMA", "PROJECT_SCHEMA", "read_amendments",
     "read_csv_table", "read_deeds", "read_export_csv", "read_projects", "read_table",
-    "require_columns", "write_csv_table", "write_table", "write_tables",
+    "require_columns", "write_csv_table", "write_partitions", "write_table", "write_tables",
 ]

@@ -8,7 +8,7 @@ fails before any work is scheduled.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,9 +122,23 @@ def read_projects(spark: SparkSession, path: str) -> DataFrame:
                             "project_status"])
 
 
-def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> str:
+def _by_partition(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of one partition side by side, in tasks of similar size, so that each
+    writes few files of a useful size however large a partition is."""
+    return df.hint("rebalance", *columns) if columns else df
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Overwrite one result table; a rerun replaces it instead of appending."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *partition_by).parquet(path)
+    return path
+
+
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Replace only the partitions that ``df`` has rows for."""
+    _by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partition_by).parquet(path)
     return path
 
 
