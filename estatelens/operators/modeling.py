@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelens.functions import per_sqft, safe_divide
@@ -92,20 +92,28 @@ def yearly_features(prepared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
          / F.lit(POPULATION_START * 1000)).alias("housing_supply_factor"))
 
 
+def latest_supply() -> Column:
+    """The supply factor of a segment's latest year."""
+    return F.max_by("housing_supply_factor", "year")
+
+
 def future_features(yearly: DataFrame, by: Sequence[str] = (),
-                    years: Sequence[int] = FUTURE_YEARS) -> DataFrame:
+                    years: Sequence[int] = FUTURE_YEARS, supply: Column | None = None) -> DataFrame:
     """Forecast inputs: population extrapolated from each segment's own
-    year bounds and the supply factor of a single deed per year."""
+    year bounds, and a supply factor that holds for all years. By default it is
+    that of a single deed per year; ``supply`` can be a number (``F.lit(250.0)``)
+    or taken from the segment's history (``latest_supply()``)."""
+    if supply is None:
+        supply = F.lit(UNITS_PER_YEAR / (POPULATION_START * 1000))
     by = list(by)
     bounds = yearly.groupBy(*by).agg(F.min("year").alias("__first"),
-                                     F.max("year").alias("__last"))
-    fut = bounds.select(*by, "__first", "__last", F.explode(
+                                     F.max("year").alias("__last"), supply.alias("housing_supply_factor"))
+    fut = bounds.select(*by, "__first", "__last", "housing_supply_factor", F.explode(
         F.array(*[F.lit(int(y)) for y in years])).alias("year"))
     return fut.select(
         *by, "year",
         population_projection(F.col("year"), F.col("__first"), F.col("__last"))
-        .alias("population_projection"),
-        F.lit(UNITS_PER_YEAR / (POPULATION_START * 1000)).alias("housing_supply_factor"))
+        .alias("population_projection"), "housing_supply_factor")
 
 
 def correlation_matrix(yearly: DataFrame, cols: Sequence[str] = (
@@ -258,14 +266,15 @@ def _fit_forecast(keys: tuple, pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame
 
 
 def fit_polynomial_forecast(yearly: DataFrame, future: DataFrame,
-                            by: Sequence[str] = ()) -> DataFrame:
+                            by: Sequence[str] = (), hold_out: bool = True) -> DataFrame:
     """Fit price ~ quadratic(year, population, supply) on each segment's
-    training years and return a long, materialised result table:
+    training years (all of them without ``hold_out``) and return a long, materialised result table:
     ``fit`` rows (actual and fitted per historical year), ``forecast`` rows
     (prediction and band per future year) and ``term`` rows (raw-scale
     coefficients)."""
     by = list(by)
-    hist = split_train_test(yearly.dropna(subset=["price_per_sqft", *INPUTS]), by)
+    hist = yearly.dropna(subset=["price_per_sqft", *INPUTS])
+    hist = split_train_test(hist, by) if hold_out else hist.withColumn("is_test", F.lit(False))
     rows = hist.select(*by, F.lit("history").alias("__kind"),
                        "price_per_sqft", *INPUTS, "is_test").unionByName(
         future.select(*by, F.lit("future").alias("__kind"),

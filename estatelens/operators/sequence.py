@@ -132,3 +132,20 @@ def sequence_features(df: DataFrame, group: str, date: str,
     out = expanded.select(*source_cols, "__copy", *features)
     return out.filter(~F.col("__copy")).drop("__copy")
 
+
+def with_earlier_maximum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` among all rows whose ``order``, a timestamp, is
+    smaller; null without any. Rows of the same moment don't affect each other.
+
+    Rows are dealt out by ranges of ``order``, and each range starts with the
+    greatest value of those before it, so the table is never in one task.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(parts, order).withColumn("__part", F.spark_partition_id()), "ranged-rows")
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, as many as there are shuffle partitions.
+    carried = ranged.groupBy("__part").agg(F.max(value).alias("__most")).select(
+        "__part", F.max("__most").over(earlier).alias("__carried"))
+    within = Window.partitionBy("__part").orderBy(F.unix_micros(order)).rangeBetween(Window.unboundedPreceding, -1)
+    return ranged.withColumn("__here", F.max(value).over(within)).join(F.broadcast(carried), "__part").select(
+        *df.columns, F.greatest("__here", "__carried").alias(name))

@@ -10,6 +10,7 @@ from estatelens.functions import in_analysis_window, parse_deed_date, per_sqft,
     round_half_even, safe_divide, to_finite_double
 from estatelens.operators import amendments as AM
 from estatelens.operators import cleaning as C
+from estatelens.operators.sequence import with_earlier_maximum
 from estatelens.sources import write_table
 
 
@@ -67,3 +68,21 @@ def project_price_summary(raw: DataFrame, projects: DataFrame) -> DataFrame:
             F.coalesce("deeds", F.lit(0)).alias("deeds"),
             F.coalesce("priced_deeds", F.lit(0)).alias("priced_deeds"),
             "avg_price_per_sqft", "first_deed_date", "last_deed_date")
+
+
+def late_row_report(raw: DataFrame) -> DataFrame:
+    """Per year its deeds, those that arrived after a watermark without delay had
+    passed the year, and the days of delay with which none of them is late.
+
+    The watermark is the latest deed date among rows received before. Deeds of a
+    year received at the same moment are counted together first, so one large
+    batch is no burden."""
+    kept = C.keep_analysis_window(C.with_deed_date(raw))
+    moments = kept.groupBy("received_at", F.year("deed_date").alias("year")).agg(
+        F.count("*").alias("deeds"), F.max("deed_date").alias("latest"))
+    passed = with_earlier_maximum(moments, "received_at", "latest", "watermark")
+    days = F.date_diff("watermark", F.make_date("year", F.lit(12), F.lit(31)))
+    late = passed.withColumn("days", F.greatest(days, F.lit(0)))
+    return late.groupBy("year").agg(
+        F.sum("deeds").alias("deeds"), F.sum(F.when(F.col("days") > 0, F.col("deeds")).otherwise(0)).alias("late_rows"),
+        F.max("days").alias("delay_days_needed"))

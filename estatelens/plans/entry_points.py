@@ -219,6 +219,10 @@ def price_per_sqft_by_rooms(spark, folder):
     return R.price_per_sqft_by_rooms(_deeds(spark, folder))
 
 
+def mix_adjusted_price_index(spark, folder):
+    return R.mix_adjusted_price_index(_price_rows(spark, folder))
+
+
 def property_type_counts(spark, folder):
     return A.value_counts(_price_rows(spark, folder), "property_type_en")
 
@@ -306,6 +310,14 @@ def polynomial_forecast(spark, folder):
     return J.run_polynomial_forecast(_price_rows(spark, folder), out)
 
 
+def forecast_with_supply(spark, folder):
+    return F_.forecast_with_supply(stored(_yearly(spark, folder)), M.latest_supply())
+
+
+def forecast_backtest(spark, folder):
+    return J.run_forecast_backtest(_price_rows(spark, folder), _out(spark, "forecast-backtest"))
+
+
 def residuals(spark, folder):
     return F_.residual_table(_forecast_fit(spark, folder))
 
@@ -376,6 +388,10 @@ def amended_yearly_prices(spark, folder):
     return D.amended_yearly_prices(current)
 
 
+def late_row_report(spark, folder):
+    return D.late_row_report(_deeds(spark, folder))
+
+
 def project_price_summary(spark, folder):
     return D.project_price_summary(_deeds(spark, folder), _projects(spark, folder))
 

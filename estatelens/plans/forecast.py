@@ -135,3 +135,43 @@ def model_comparison_tables(prepared: DataFrame) -> tuple[DataFrame, dict[str, D
         "history_with_forecast": history_with_forecast(yearly, comparison),
         "correlation_matrix": M.correlation_matrix(yearly),
     }
+
+
+def forecast_with_supply(yearly: DataFrame, supply: Column) -> DataFrame:
+    """The quadratic forecast with a housing supply that the user sets, next to
+    the inputs that it rests on."""
+    future = M.future_features(yearly, supply=supply)
+    fit = forecast_table(M.fit_polynomial_forecast(yearly, future))
+    return future.join(fit, "year").select("year", "population_projection", "housing_supply_factor", "prediction",
+                                           "lower", "upper")
+
+
+def forecast_backtest(yearly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each year's price as the quadratic forecast would have put it from earlier
+    years only, next to a guess that nothing changes.
+
+    Years need a price and enough earlier ones to fit the model. Population is
+    projected over the training years, and the supply of the last one is kept."""
+    target = [*by, "target"]
+    known = yearly.where("price_per_sqft is not null").select(*by, "year", "price_per_sqft", "housing_supply_factor")
+    actual = known.select(*by, F.col("year").alias("target"), F.col("price_per_sqft").alias("actual"))
+    # Every year trains all later ones; they are a few dozen.
+    last = F.max("year").over(Window.partitionBy(*by))
+    earlier = known.withColumn("last", last).where("year < last").withColumn(
+        "target", F.explode(F.sequence(F.col("year") + 1, "last"))).join(actual, target)
+    whole = Window.partitionBy(*target)
+    first, last = F.min("year").over(whole), F.max("year").over(whole)
+    training = stored(earlier.withColumn("training_years", F.count("*").over(whole)).where(
+        F.col("training_years") >= M.MIN_FORECAST_TRAINING_YEARS).select(
+        *target, "year", "actual", "price_per_sqft", "housing_supply_factor", "training_years",
+        M.population_projection(F.col("year"), first, last).alias("population_projection"),
+        M.population_projection(F.col("target"), first, last).alias("next_population")), "training-years")
+    future = training.groupBy(*target).agg(
+        F.first("actual").alias("actual"), F.first("training_years").alias("training_years"),
+        F.max_by("price_per_sqft", "year").alias("last_price"), M.latest_supply().alias("housing_supply_factor"),
+        F.first("next_population").alias("population_projection")).withColumn("year", F.col("target"))
+    fit = M.fit_polynomial_forecast(training, future, target, hold_out=False)
+    guess = fit.where("kind = 'forecast'").select(*target, F.col("value").alias("prediction"))
+    return future.join(guess, target).select(
+        *by, "year", "training_years", "actual", "prediction", "last_price",
+        (F.col("actual") - F.col("prediction")).alias("error"), (F.col("actual") - F.col("last_price")).alias("last_price_error"))

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelens.operators import modeling as M
 from estatelens.plans import forecast as FC
 from estatelens.plans import reports as R
 from estatelens.plans.prepare import Preparation, cleaning_audit, rejected_rows
@@ -109,6 +110,10 @@ def run_polynomial_forecast(prepared: DataFrame, output: str) -> DataFrame:
     return run_tables("polynomial_forecast", main, side, output)
 
 
+def run_forecast_backtest(prepared: DataFrame, output: str) -> DataFrame:
+    return run_tables("forecast_backtest", FC.forecast_backtest(M.yearly_features(prepared)), {}, output)
+
+
 def run_model_comparison(prepared: DataFrame, output: str) -> DataFrame:
     main, side = FC.model_comparison_tables(prepared)
     return run_tables("model_comparison", main, side, output)

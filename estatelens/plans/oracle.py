@@ -567,6 +567,32 @@ SELECT CAST(year(deed_date) AS INTEGER) AS year, count(DISTINCT transaction_id)
 FROM live WHERE deed_date {IN_WINDOW} GROUP BY 1"""
 
 
+LATE_ROW_REPORT = f"""
+WITH kept AS (SELECT received_at, {DEED_DATE} AS d FROM deeds WHERE {DEED_DATE} {IN_WINDOW}),
+passed AS (
+  SELECT CAST(year(d) AS INTEGER) AS year, coalesce(greatest(0, date_diff('day', make_date(year(d), 12, 31),
+         max(d) OVER (ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))), 0)
+         AS days
+  FROM kept)
+SELECT year, count(*) AS deeds, count(*) FILTER (days > 0) AS late_rows, CAST(max(days) AS INTEGER) AS delay_days_needed
+FROM passed GROUP BY 1"""
+
+MIX_ADJUSTED_PRICE_INDEX = f"""
+WITH {PREPARED_CTES.strip().rstrip(",")},
+strata AS (
+  SELECT year, area_name_en, property_type_en, count(*) AS n, median(price_per_sqm) AS price
+  FROM cleaned WHERE price_per_sqm > 0 GROUP BY ALL),
+years AS (SELECT year, lag(year) OVER (ORDER BY year) AS last_year FROM (SELECT DISTINCT year FROM strata)),
+matched AS (
+  SELECT y.year, count(*) AS matched_strata, sum(b.n * ln(a.price / b.price)) / sum(b.n) AS change
+  FROM years y JOIN strata a ON a.year = y.year
+  JOIN strata b ON b.year = y.last_year AND a.area_name_en = b.area_name_en AND a.property_type_en = b.property_type_en
+  GROUP BY 1)
+SELECT year, coalesce(matched_strata, 0) AS matched_strata,
+       100 * exp(sum(coalesce(change, 0)) OVER (ORDER BY year)) AS price_index
+FROM years LEFT JOIN matched USING (year)"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -620,5 +646,7 @@ def all_queries() -> dict[str, str]:
         "load_transactions_incremental": LOAD_TRANSACTIONS_INCREMENTAL,
         "apply_amendments": APPLY_AMENDMENTS,
         "stream_apply_amendments": STREAM_APPLY_AMENDMENTS,
+        "late_row_report": LATE_ROW_REPORT,
+        "mix_adjusted_price_index": MIX_ADJUSTED_PRICE_INDEX,
         "amended_yearly_prices": AMENDED_YEARLY_PRICES,
     }

@@ -15,6 +15,7 @@ from estatelens.functions import per_sqft
 from estatelens.operators import aggregates as A
 from estatelens.operators import cleaning as C
 from estatelens.operators.joins import stored
+from estatelens.operators.quantiles import group_quantiles, quantile_name
 
 
 def yearly_price_analysis(prepared: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -116,3 +117,26 @@ def price_per_sqft_by_rooms(raw: DataFrame) -> DataFrame:
     return C.clean_text(priced, ["rooms_en"]).groupBy("rooms_en", F.year("deed_date").alias("year")).agg(
         F.count("*").alias("deeds"), F.count("price_per_sqm").alias("priced_deeds"),
         F.avg(per_sqft("price_per_sqm")).alias("avg_price_per_sqft"))
+
+
+def mix_adjusted_price_index(rows: DataFrame) -> DataFrame:
+    """Yearly price index that compares each district and property type only with
+    itself, so that a shift towards dearer ones is no price rise.
+
+    The index starts at 100. Each year it moves by the mean change of the medians
+    of all pairs sold both then and in the year before, as a geometric mean
+    weighted by the deeds of the year before; without such pairs it stays."""
+    pair = ["area_name_en", "property_type_en"]
+    priced = rows.where("price_per_sqm > 0")
+    medians = group_quantiles(priced, ["year", *pair], ["price_per_sqm"], [0.5]).select(
+        "year", *pair, F.col("price_per_sqm_n").alias("deeds"), F.col(quantile_name("price_per_sqm", 0.5)).alias("price"))
+    in_order = Window.orderBy("year")  # one row per year
+    years = stored(medians.select("year").distinct().withColumn("last_year", F.lag("year").over(in_order)), "priced-years")
+    before = medians.select(F.col("year").alias("last_year"), *pair, F.col("deeds").alias("weight"),
+                            F.col("price").alias("last_price"))
+    matched = medians.join(years, "year").join(before, ["last_year", *pair]).groupBy("year").agg(
+        F.count("*").alias("matched_strata"),
+        (F.sum(F.col("weight") * F.log(F.col("price") / F.col("last_price"))) / F.sum("weight")).alias("change"))
+    return years.join(matched, "year", "left").select(
+        "year", F.coalesce("matched_strata", F.lit(0)).alias("matched_strata"),
+        (100 * F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(in_order))).alias("price_index"))
