@@ -62,6 +62,17 @@ def amendment_effects(amendments: DataFrame) -> DataFrame:
     return amendments.groupBy(KEY).agg(*aggs)
 
 
+def current_state(start: DataFrame, amendments: DataFrame) -> DataFrame:
+    """Every deed's state from its starting row and its distinct amendments.
+    Amendments of other deeds are ignored."""
+    effects = amendment_effects(amendments)
+    return start.join(effects, KEY, "left").select(
+        KEY, *[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) for c in AMENDABLE],
+        F.coalesce(F.col("__cancelled"), F.lit(False)).alias("is_cancelled"),
+        F.coalesce(F.col("revision_count"), F.lit(0)).cast("int").alias("revision_count"),
+        "last_amended_at")
+
+
 def apply_amendments(deeds: DataFrame, amendments: DataFrame
                      ) -> tuple[DataFrame, DataFrame]:
     """(current state of every deed, amendments naming no known deed).
@@ -72,13 +83,4 @@ def apply_amendments(deeds: DataFrame, amendments: DataFrame
     """
     start = latest_deed_rows(deeds)
     distinct = distinct_amendments(amendments)
-    ids = start.select(KEY)
-    known = distinct.join(ids, KEY, "left_semi")
-    unknown = distinct.join(ids, KEY, "left_anti")
-    effects = amendment_effects(known)
-    current = start.join(effects, KEY, "left").select(
-        KEY, *[F.coalesce(F.col(f"__new_{c}"), F.col(c)).alias(c) for c in AMENDABLE],
-        F.coalesce(F.col("__cancelled"), F.lit(False)).alias("is_cancelled"),
-        F.coalesce(F.col("revision_count"), F.lit(0)).cast("int").alias("revision_count"),
-        "last_amended_at")
-    return current, unknown
+    return current_state(start, distinct), distinct.join(start.select(KEY), KEY, "left_anti")

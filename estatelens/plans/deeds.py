@@ -3,6 +3,8 @@ prices after amendments and per-project summaries."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from estatelens.functions import in_analysis_window, parse_deed_date, per_sqft,
 from estatelens.operators import amendments as AM
 from estatelens.operators import cleaning as C
 from estatelens.operators.sequence import with_earlier_maximum
+from estatelens.plans.deed_state import merge_into_state, read_deed_state, unknown_amendments
 from estatelens.sources import write_table
 
 
@@ -23,16 +26,14 @@ def deduplicate_export(raw: DataFrame, output: str | None = None) -> DataFrame:
     return distinct.select("transaction_id", "instance_date", "received_at", "copies")
 
 
-def merge_amendments(deeds: DataFrame, amendments: DataFrame,
-                     output: str | None = None) -> DataFrame:
-    """Current state of every deed; with ``output`` it replaces the stored
-    deed-state table and the unknown-deed amendments are written beside it
-    (``<output>_unknown_amendments``)."""
-    current, unknown = AM.apply_amendments(deeds, amendments)
-    if output:
-        write_table(current, output)
-        write_table(unknown, f"{output.rstrip('/')}_unknown_amendments")
-    return current
+def merge_amendments(deeds: DataFrame, amendments: DataFrame, store: str) -> DataFrame:
+    """Merge deeds and amendments into the stored deed state and return it.
+    Amendments of deeds that have not arrived are reported in the store's table
+    ``unknown_amendments``."""
+    spark = deeds.sparkSession
+    merge_into_state(store, deeds, amendments)
+    write_table(unknown_amendments(spark, store), os.path.join(store, "unknown_amendments"))
+    return read_deed_state(spark, store)
 
 
 def amended_yearly_prices(current: DataFrame) -> DataFrame:

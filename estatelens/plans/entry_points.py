@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelens.operators import aggregates as A
+from estatelens.operators import amendments as AM
 from estatelens.operators import cleaning as C
 from estatelens.operators import modeling as M
 from estatelens.operators.joins import stored
@@ -21,6 +22,7 @@ from estatelens.plans import deeds as D
 from estatelens.plans import forecast as F_
 from estatelens.plans import jobs as J
 from estatelens.plans import reports as R
+from estatelens.plans.deed_state import read_deed_state
 from estatelens.plans.prepare import Preparation, cleaning_audit as _audit
 from estatelens.sources import read_amendments, read_deeds, read_projects
 
@@ -384,7 +386,7 @@ def apply_amendments(spark, folder):
 
 
 def amended_yearly_prices(spark, folder):
-    current = D.merge_amendments(_deeds(spark, folder), _amendments(spark, folder))
+    current, _ = AM.apply_amendments(_deeds(spark, folder), _amendments(spark, folder))
     return D.amended_yearly_prices(current)
 
 
@@ -436,7 +438,7 @@ def stream_apply_amendments(spark, folder):
     S.stream_apply_amendments(spark, os.path.join(folder, "deeds.parquet"),
                               os.path.join(folder, "deed_amendments.parquet"),
                               table, os.path.join(run, "checkpoint"))
-    return S.read_deed_state(spark, table)
+    return read_deed_state(spark, table)
 
 
 def refresh_reports(spark, folder):

@@ -9,9 +9,8 @@ of times without losing or doubling rows:
   log admits each micro-batch exactly once;
 * aggregate jobs rewrite their (small) result table from the full state at
   every micro-batch;
-* the amendment merge writes each micro-batch's changed deeds under its
-  batch id (a replayed batch overwrites itself) and readers take the latest
-  version of every deed.
+* the amendment merge replaces the buckets of the stored deed state that a
+  micro-batch touches, with the same result if the batch is repeated.
 
 With ``available_now`` the job processes what has arrived and stops, which
 is how a scheduled run catches up; without it the query keeps running.
@@ -19,32 +18,28 @@ is how a scheduled run catches up; without it the query keeps running.
 
 from __future__ import annotations
 
-import json
-import os
-import sys
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatelens.functions import clean_label, in_analysis_window, parse_deed_date, \
     per_sqft, round_half_even, safe_divide, to_finite_double
-from estatelens.operators.amendments import AMENDABLE, CANCELLATION, CORRECTION, \
-    REINSTATEMENT
+from estatelens.operators.amendments import AMENDABLE, KEY
+from estatelens.plans.deed_state import merge_into_state
 from estatelens.sources.tables import AMENDMENT_SCHEMA, DEED_SCHEMA
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream. ``path`` is a folder the export lands files
-    in, or a single local file (streamed from its folder, that file only)."""
+    in, a single file, or a pattern of either."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path) or "."
+    # Spark takes a plain path for a folder, but a pattern may also match a file.
+    if not any(c in path for c in "*?[{"):
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
@@ -136,137 +131,29 @@ def read_result(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-# --- amendment merge with per-deed state -------------------------------------
-
-DEED_STATE_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("instance_date", T.StringType()),
-    T.StructField("property_type_en", T.StringType()),
-    T.StructField("procedure_area", T.DoubleType()),
-    T.StructField("actual_worth", T.DoubleType()),
-    T.StructField("is_cancelled", T.BooleanType()),
-    T.StructField("revision_count", T.IntegerType()),
-    T.StructField("last_amended_at", T.TimestampType()),
-])
+# --- amendment merge ---------------------------------------------------------
 
-_EVENT_COLUMNS = ("kind", "received_at", *AMENDABLE, "amendment_id", "revision",
-                  "amended_at", "change_kind")
+_AMENDMENT_ONLY = ("amendment_id", "revision", "amended_at", "change_kind", "note")
 
 
 def _events(deeds: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Deeds and amendments as one stream of per-deed events."""
-    null = {"string": F.lit(None).cast("string"), "long": F.lit(None).cast("long"),
-            "int": F.lit(None).cast("int"), "ts": F.lit(None).cast("timestamp")}
-    d = deeds.select("transaction_id", F.lit("deed").alias("kind"), "received_at",
-                     *AMENDABLE, null["long"].alias("amendment_id"),
-                     null["int"].alias("revision"), null["ts"].alias("amended_at"),
-                     null["string"].alias("change_kind"), null["string"].alias("note"))
-    a = amendments.select("transaction_id", F.lit("amendment").alias("kind"),
-                          null["ts"].alias("received_at"), *AMENDABLE,
-                          "amendment_id", "revision", "amended_at", "change_kind",
-                          "note")
-    return d.unionByName(a)
-
-
-def _nullable(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
-        return None
-    return v
-
-
-def _ts(v):
-    v = _nullable(v)
-    return None if v is None else int(pd.Timestamp(v).value // 1000)
-
-
-def _order_key(values):
-    """Order of a Spark struct: null fields sort first."""
-    return [(0,) if v is None else (1, v) for v in values]
-
-
-def current_deed_state(payload: dict) -> dict | None:
-    """Apply a deed's held amendments to its starting row."""
-    deed = payload.get("deed")
-    if deed is None:
-        return None
-    values = dict(zip(AMENDABLE, deed[1:]))
-    cancelled = False
-    amended = sorted(payload["amendments"].values(),
-                     key=lambda a: (a[0], a[1], a[2], *_order_key(a[4:])))
-    for at, _rev, _id, kind, *new in amended:
-        if kind == CORRECTION:
-            for c, v in zip(AMENDABLE, new):
-                if v is not None:
-                    values[c] = v
-        elif kind == CANCELLATION:
-            cancelled = True
-        elif kind == REINSTATEMENT:
-            cancelled = False
-    last = max((a[0] for a in payload["amendments"].values()), default=None)
-    return {**values, "is_cancelled": cancelled,
-            "revision_count": len({a[2] for a in payload["amendments"].values()}),
-            "last_amended_at": None if last is None
-            else pd.Timestamp(last * 1000, tz="UTC").tz_localize(None)}
-
-
-def _update_deed_state(key, batches, state):
-    payload = json.loads(state.get[0]) if state.exists \
-        else {"deed": None, "amendments": {}}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            r = row._asdict()
-            vals = [_nullable(r[c]) for c in AMENDABLE]
-            vals = [float(v) if c in ("procedure_area", "actual_worth") and v is not None
-                    else v for c, v in zip(AMENDABLE, vals)]
-            if r["kind"] == "deed":
-                cand = [_ts(r["received_at"]), *vals]
-                old = payload["deed"]
-                if old is None or _order_key(cand) > _order_key(old):
-                    payload["deed"] = cand
-            else:
-                event = [_ts(r["amended_at"]), int(r["revision"]),
-                         int(r["amendment_id"]), r["change_kind"], *vals]
-                # identical redeliveries share one entry
-                payload["amendments"][json.dumps(event + [_nullable(r["note"])])] = event
-    state.update((json.dumps(payload),))
-    current = current_deed_state(payload)
-    if current is not None:
-        yield pd.DataFrame([{"transaction_id": key[0], **current}],
-                           columns=[f.name for f in DEED_STATE_SCHEMA.fields])
+    """Deeds and amendments as one stream; deeds have no ``amendment_id``."""
+    return deeds.select(KEY, "received_at", *AMENDABLE).unionByName(
+        amendments.select(KEY, *AMENDABLE, *_AMENDMENT_ONLY), allowMissingColumns=True)
 
 
 def stream_apply_amendments(spark: SparkSession, deeds_source: str,
-                            amendments_source: str, table: str, checkpoint: str,
+                            amendments_source: str, store: str, checkpoint: str,
                             available_now: bool = True,
                             max_files_per_trigger: int | None = None):
     """Merge deeds and amendments arriving in any interleaving into the
-    stored deed-state table. Each deed's starting row and distinct
-    amendments are held in state, so an amendment that arrives before its
-    deed waits for it, and a late amendment is applied in its proper order."""
-    from pyspark import cloudpickle
-    from pyspark.sql.streaming.state import GroupStateTimeout
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    deeds = stream_source(spark, deeds_source, DEED_SCHEMA, max_files_per_trigger)
-    amendments = stream_source(spark, amendments_source, AMENDMENT_SCHEMA,
-                               max_files_per_trigger)
-    events = _events(deeds, amendments)
-    merged = events.groupBy("transaction_id").applyInPandasWithState(
-        _update_deed_state, DEED_STATE_SCHEMA,
-        T.StructType([T.StructField("payload", T.StringType())]),
-        "update", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
-
-    writer = merged.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
-
-
-def read_deed_state(spark: SparkSession, table: str) -> DataFrame:
-    """The stored deed-state table: the latest written version of every
-    deed."""
-    versions = spark.read.parquet(table)
-    w = Window.partitionBy("transaction_id").orderBy(F.col("batch_id").desc())
-    return versions.withColumn("__rn", F.row_number().over(w)) \
-        .filter(F.col("__rn") == 1).drop("__rn", "batch_id")
+    stored deed state. An amendment that arrives before its deed waits for it,
+    a late one is applied in its proper order, and a repeated micro-batch
+    changes nothing."""
+    events = _events(stream_source(spark, deeds_source, DEED_SCHEMA, max_files_per_trigger),
+                     stream_source(spark, amendments_source, AMENDMENT_SCHEMA, max_files_per_trigger))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        is_deed = F.col("amendment_id").isNull()
+        merge_into_state(store, batch.where(is_deed), batch.where(~is_deed))
+    return _run(events.writeStream.foreachBatch(merge), checkpoint, available_now)

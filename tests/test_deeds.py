@@ -9,6 +9,7 @@ from pyspark.sql import Row
 
 from estatelens.operators import amendments as AM
 from estatelens.plans import deeds as D
+from estatelens.plans.deed_state import merge_into_state, read_deed_state, unknown_amendments
 from estatelens.sources.tables import AMENDMENT_SCHEMA, DEED_SCHEMA
 from estatelens.streaming import jobs as S
 
@@ -63,6 +64,29 @@ def test_apply_amendments(tables):
     assert [r.amendment_id for r in unknown.collect()] == [6]
 
 
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path, tables):
+    deeds, amendments = tables
+    store = str(tmp_path)
+    want = {tuple(r) for r in AM.apply_amendments(deeds, amendments)[0].collect()}
+
+    def files():
+        return {d: sorted(os.listdir(f"{store}/current/{d}")) for d in os.listdir(f"{store}/current") if "=" in d}
+
+    merge_into_state(store, deeds.limit(0), amendments.where("amendment_id < 3"))  # before their deeds
+    assert unknown_amendments(spark, store).count() == 2
+    merge_into_state(store, deeds, amendments.limit(0))
+    merge_into_state(store, deeds, amendments)
+    assert {tuple(r) for r in read_deed_state(spark, store).collect()} == want
+    assert [r.amendment_id for r in unknown_amendments(spark, store).collect()] == [6]
+
+    before = files()
+    merge_into_state(store, deeds.limit(0), amendments.where("transaction_id = 'd2'"))  # delivered again
+    assert {tuple(r) for r in read_deed_state(spark, store).collect()} == want
+    assert len([d for d, f in files().items() if f != before[d]]) == 1
+    merge_into_state(store, deeds.limit(0), amendments.limit(0))
+    assert {tuple(r) for r in read_deed_state(spark, store).collect()} == want
+
+
 def test_amended_yearly_prices(tables):
     deeds, amendments = tables
     current, _ = AM.apply_amendments(deeds, amendments)
@@ -137,7 +161,7 @@ def test_streamed_amendments_equal_batch(spark, tmp_path, tables):
         os.rename(str(tmp_path / f"s{i}"), os.path.join(land, f"s{i}"))
         S.stream_apply_amendments(spark, os.path.join(d_land, "*"),
                                   os.path.join(a_land, "*"), table, ckpt)
-    streamed = {tuple(r) for r in S.read_deed_state(spark, table).collect()}
+    streamed = {tuple(r) for r in read_deed_state(spark, table).collect()}
     batch = {tuple(r) for r in AM.apply_amendments(deeds, amendments)[0].collect()}
     assert streamed == batch
 
