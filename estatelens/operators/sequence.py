@@ -13,7 +13,9 @@ task, and one property type holds most of the rows. Instead:
    groups x calendar days, however large the input.
 2. Small windows over that table give each day its first position in the
    group's sequence, the last non-null values before it, and a block number
-   ``floor(first position / block_rows)``. Blocks hold whole days.
+   ``floor(first position / block_rows)``. Blocks hold whole days, but a day with
+   more rows than a block is cut at some of its own rows, drawn by hash, and each
+   piece then counts as a day.
 3. Every block also receives copies of the whole days that hold the last
    ``context`` positions before it, so each row's frame lies inside its
    block. The (group, day) -> block table is joined to the rows (broadcast
@@ -61,16 +63,26 @@ def sequence_features(df: DataFrame, group: str, date: str,
     order_key = F.struct(*[F.col(c) for c in order], F.col("__tb"))
 
     # 1. per (group, day): rows and the day's last non-null value
-    day = rows.groupBy(group, date).agg(
-        F.count(F.lit(1)).alias("__cnt"),
-        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), order_key))
-          .alias(f"__daylast_{i}") for i, v in enumerate(values)])
+    figures = [F.count(F.lit(1)).alias("__cnt"),
+               *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), order_key))
+                 .alias(f"__daylast_{i}") for i, v in enumerate(values)]]
+    cut = F.pmod("__tb", F.lit(max(2, block_rows // 4))) == 0
+    day = stored(rows.groupBy(group, date).agg(*figures, F.array_sort(F.collect_list(F.when(cut, order_key)))
+                                               .alias("__cuts")), "day-figures")
+    busy = day.where((F.col("__cnt") > block_rows) & (F.size("__cuts") > 0)).select(group, date, "__cuts")
+    if busy.isEmpty():
+        rows, day = rows.withColumn("__piece", F.lit(0)), day.withColumn("__piece", F.lit(0))
+    else:
+        piece = F.size(F.filter("__cuts", lambda c: c <= order_key))
+        rows = rows.join(busy, [group, date], "left").withColumn(
+            "__piece", F.when(F.col("__cuts").isNotNull(), piece).otherwise(0)).drop("__cuts")
+        day = rows.groupBy(group, date, "__piece").agg(*figures)
 
     # 2. first position, carried values and home block of each day
-    wd = Window.partitionBy(group).orderBy(date)
+    wd = Window.partitionBy(group).orderBy(date, "__piece")
     before = wd.rowsBetween(Window.unboundedPreceding, -1)
     day = day.select(
-        group, date, "__cnt",
+        group, date, "__piece", "__cnt",
         F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"),
         *[F.last(f"__daylast_{i}", ignorenulls=True).over(before)
           .alias(f"__carry_{i}") for i in range(len(values))])
@@ -82,7 +94,7 @@ def sequence_features(df: DataFrame, group: str, date: str,
     #    day's end; found with an equi-join on a coarse position bucket.
     blocks = day.groupBy(group, "__home").agg(F.min("__off").alias("__start"))
     day_buckets = day.select(
-        group, date, "__end",
+        group, date, "__piece", "__end",
         F.explode(F.array(F.floor(F.col("__end") / context),
                           F.floor(F.col("__end") / context) + 1))
         .alias("__bucket"))
@@ -92,17 +104,17 @@ def sequence_features(df: DataFrame, group: str, date: str,
     copies = (day_buckets.join(block_buckets, [group, "__bucket"])
               .filter((F.col("__start") >= F.col("__end"))
                       & (F.col("__start") < F.col("__end") + context))
-              .select(group, date, "__block", F.lit(True).alias("__copy")))
-    home = day.select(group, date, F.col("__home").alias("__block"),
+              .select(group, date, "__piece", "__block", F.lit(True).alias("__copy")))
+    home = day.select(group, date, "__piece", F.col("__home").alias("__block"),
                       F.lit(False).alias("__copy"))
     targets = home.unionByName(copies)
 
     # each block starts at its earliest day: its base position and carries
-    day_info = day.select(group, date, "__off",
+    day_info = day.select(group, date, "__piece", "__off",
                           *[f"__carry_{i}" for i in range(len(values))])
     first = F.min(F.struct("__off", *[f"__carry_{i}"
                                       for i in range(len(values))]))
-    block_info = (targets.join(day_info, [group, date])
+    block_info = (targets.join(day_info, [group, date, "__piece"])
                   .groupBy(group, "__block").agg(first.alias("__first"))
                   .select(group, "__block",
                           F.col("__first.__off").alias("__base"),
@@ -111,7 +123,7 @@ def sequence_features(df: DataFrame, group: str, date: str,
     targets = stored(targets.join(block_info, [group, "__block"]))
 
     # 4. one window per (group, block)
-    expanded = rows.join(targets, [group, date])
+    expanded = rows.join(targets, [group, date, "__piece"])
     w = Window.partitionBy(group, "__block").orderBy(
         date, *order, "__tb")
     pos = F.col("__base") + F.row_number().over(w) - 1

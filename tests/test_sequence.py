@@ -117,3 +117,21 @@ def test_values_too_large_for_exact_sums_use_the_row_frame(spark):
         m, chg = want[("g", None, i, values[i])][0]
         assert r.v_m == pytest.approx(m, rel=1e-12)
         assert (r.v_chg is None and chg is None) or r.v_chg == pytest.approx(chg)
+
+
+def test_one_day_with_all_rows_is_spread_over_blocks(spark, monkeypatch):
+    from estatelens.operators import sequence as S
+    kept, stored = [], S.stored
+    monkeypatch.setattr(S, "stored", lambda df, *name: kept.append(stored(df, *name)) or kept[-1])
+    day = dt.date(2020, 2, 29)
+    rows = [("g", day, f"id{i:05d}", float(i * 37 % 101) if i % 6 else None) for i in range(3000)]
+    frames = {"m": 9}
+    out = ordered(sequence_features(spark.createDataFrame(rows, "g string, d date, id string, v double"),
+                                    "g", "d", ["id"], ["v"], frames=frames, lag=20, lag_suffix="chg", block_rows=200))
+    want = brute_force(rows, frames, 20)
+    assert len(out) == 3000
+    for r, row in zip(out, rows):
+        m, chg = want[row][0]
+        assert r.v_m == (None if m is None else pytest.approx(m))
+        assert r.v_chg == (None if chg is None else pytest.approx(chg))
+    assert kept[-1].select("__block").distinct().count() >= 8
