@@ -8,14 +8,15 @@ Documents that share two sketches are compared with two members of that group, n
 with each other, so a group of any size gives at most two pairs per member.
 Each pair is verified by aligning its labelled 5-grams within a band. As the
 similarity of two members need not show in what each has in common with the
-chosen ones, this is repeated between classes until no new link turns up.
+chosen ones, this is repeated between classes until no new link turns up. Keys
+come in families, one for each pair of hash functions; the first turns take few
+of them, so that large groups are mostly one class before the others are read.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -146,16 +147,28 @@ def _shared_keys(kept: DataFrame) -> DataFrame:
     def paired(step: int):
         return F.transform("sketches", lambda s, i: F.xxhash64(
             F.lit(step), i, s, F.element_at("sketches", F.pmod(i + step, F.size("sketches")) + 1)))
-    rows = kept.select("doc", "grams", F.explode(F.concat(paired(1), paired(2))).alias("key"))
+    rows = kept.select("doc", "grams", F.posexplode(F.concat(paired(1), paired(2))).alias("family", "key"))
     common = rows.groupBy("key").count().where("count > 1").select("key")
-    return rows.join(common, "key").groupBy("doc").agg(F.first("grams").alias("grams"), F.collect_list("key").alias("keys"))
+    return rows.join(common, "key").groupBy("doc").agg(
+        F.first("grams").alias("grams"), F.collect_list(F.struct("family", "key")).alias("keys"))
 
 
-def _candidates(shared: DataFrame, classes: DataFrame, turn: int, least: float) -> DataFrame:
-    """Pairs of each document with two others that share a key: one of the
-    smallest class there and one of the largest, others at each turn."""
+def _turns(families: int) -> Iterator[tuple[int, int]]:
+    """First and last key family of each turn: 1, 3, 9 and so on, then always all."""
+    first, size = 0, 1
+    while first < families:
+        yield first, min(first + size, families) - 1
+        first, size = first + size, 3 * size
+    while True:
+        yield 0, families - 1
+
+
+def _candidates(shared: DataFrame, classes: DataFrame, turn: int, families: tuple[int, int], least: float) -> DataFrame:
+    """Pairs of each document with two others that share a key of these families:
+    one of the smallest class there and one of the largest, others at each turn."""
     rows = shared.join(classes.toDF("doc", "class"), "doc", "left").select(
-        "doc", "grams", F.coalesce("class", "doc").alias("class"), F.explode("keys").alias("key"))
+        "doc", "grams", F.coalesce("class", "doc").alias("class"), F.explode("keys").alias("key")).where(
+        F.col("key.family").between(*families)).withColumn("key", F.col("key.key"))
     member, rank = F.struct("doc", "grams", "class"), F.struct("class", F.xxhash64("doc", F.lit(turn)))
     ends = rows.groupBy("key").agg(F.min_by(member, rank).alias("low"), F.max_by(member, rank).alias("high"))
     return (rows.join(ends.where("low.class < high.class"), "key")
@@ -196,13 +209,14 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, k: int = 5,
     labels = stored(texts.join(ids, "doc", "left_semi")
                     .mapInArrow(_sequences(k), "doc long, labels binary"), "gram-sequences")
     classes = docs.sparkSession.createDataFrame([], "a long, b long")
-    for turn in count():
-        found = stored(_candidates(shared, classes, turn, similarity)
+    for turn, families in enumerate(_turns(2 * sketches)):
+        found = stored(_candidates(shared, classes, turn, families, similarity)
                        .join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
                        .mapInArrow(_verified(similarity), "a long, b long"), "near-links")
-        if found.isEmpty():
+        if not found.isEmpty():
+            classes = with_links(classes, found)
+        elif families == (0, 2 * sketches - 1):
             break
-        classes = with_links(classes, found)
     return (sketched.select("doc", "hash1", "hash2")
             .join(kept.select("hash1", "hash2", F.col("doc").alias("a")), ["hash1", "hash2"])
             .join(classes, "a", "left")
