@@ -122,7 +122,7 @@ def lagged_change(spark, folder):
 
 
 def area_price_features(spark, folder):
-    return C.area_price_features(_prep(spark, folder).encoded).select(
+    return C.area_price_features(_price_rows(spark, folder)).select(
         "transaction_id", "area_name_en", "avg_area_price",
         "price_to_area_avg_ratio")
 
