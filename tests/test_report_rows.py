@@ -21,3 +21,8 @@ def test_report_rows_are_the_prepared_rows(spark, scale):
     assert rows.count() == prepared.count()
     assert rows.exceptAll(prepared.select(*shared)).count() == 0
     assert prepared.select(*shared).exceptAll(rows).count() == 0
+
+
+def test_the_export_is_parsed_once(spark):
+    raw = read_deeds(spark, os.path.join(data_dir("sf0.001"), "deeds.parquet"))
+    assert not set(raw.inputFiles()) & set(Preparation(raw).prepared.inputFiles())
