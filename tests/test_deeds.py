@@ -103,6 +103,16 @@ def test_deduplicate_rows(tables):
     assert {r.transaction_id: r.copies for r in out if r.transaction_id == "d1"} == {"d1": 2}
 
 
+def test_deduplicated_table_is_computed_once(spark, tmp_path):
+    rows = [(1, None), (1, None), (1, ""), (2, "a"), (None, "a"), (None, "a"), (None, "a")]
+    deeds = spark.createDataFrame([(str(a), b, dt.datetime(2020, 1, 1), a) for a, b in rows],
+                                  "transaction_id string, instance_date string, received_at timestamp, other int")
+    out = D.deduplicate_export(deeds, str(tmp_path / "out"))
+    assert out.inputFiles() and all(str(tmp_path / "out") in f for f in out.inputFiles())
+    assert sorted((r.transaction_id, str(r.instance_date), r.copies) for r in out.collect()) == [
+        ("1", "", 1), ("1", "None", 2), ("2", "a", 1), ("None", "a", 3)]
+
+
 def test_project_summary(spark):
     deeds = spark.createDataFrame([deed("p1", project_number=7),
                                    deed("p2", project_number=7, area=None),
