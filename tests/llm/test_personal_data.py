@@ -89,6 +89,18 @@ def test_long_texts_equal_short_ones_and_patterns_stay(spark, tagger):
     assert all(a.end <= b.start or b.end <= a.start for a in added for b in spans if a is not b)
 
 
+def test_the_tagger_reads_every_position():
+    class Marked:
+        """Finds each single q."""
+        def spans(self, x):
+            for w, at in zip(*np.nonzero(x == ord("q"))):
+                yield int(w), 0, int(at), int(at) + 1, 1.0
+
+    texts = ["", "q", *(" " * n + "q" + " " * (2000 - n) for n in range(0, 2000, 7)), "q " * 1500]
+    for text, found in zip(texts, P._added(Marked(), texts, [[] for _ in texts])):
+        assert found == [P.Span(0, m.start(), m.end()) for m in re.finditer("q", text)]
+
+
 def test_odd_rows_and_tables_without_data(spark):
     rows = [(1, None, 1), (1, "", 2), (None, "a1@b.cd \U0001f600", 3), (4, "\U0001f600 x@y.z", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans int")
