@@ -4,6 +4,7 @@ repeated rows."""
 
 import datetime as dt
 import random
+import re
 
 import pytest
 
@@ -135,3 +136,19 @@ def test_one_day_with_all_rows_is_spread_over_blocks(spark, monkeypatch):
         assert r.v_m == (None if m is None else pytest.approx(m))
         assert r.v_chg == (None if chg is None else pytest.approx(chg))
     assert kept[-1].select("__block").distinct().count() >= 8
+
+
+def test_long_frames_are_put_together_from_short_ones(spark):
+    rng = random.Random(2)
+    rows = [("g", dt.date(2001, 1, 1) + dt.timedelta(days=i), f"{i:03d}", rng.choice([None, 1e-3, 7.0, 1e12]))
+            for i in range(130)]
+    df = spark.createDataFrame(rows, "g string, d date, id string, v double")
+    frames = {"one": 1, "prime": 31, "long": 64}
+    made = sequence_features(df, "g", "d", ["id"], ["v"], frames=frames, lag=None)
+    want = brute_force(rows, frames, 1)
+    for r in made.collect():
+        means = want[r.g, r.d, r.id, r.v][0][:3]
+        assert [r.v_one, r.v_prime, r.v_long] == [None if m is None else pytest.approx(m, rel=1e-12) for m in means]
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    spans = [int(n) for n in re.findall(r"specifiedwindowframe\(RowFrame, -(\d+), currentrow\$\(\)\)", plan)]
+    assert spans and max(spans) < 16
