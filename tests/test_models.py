@@ -1,9 +1,11 @@
 """Forecast inputs, splits and the small-series models."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from estatelens.operators import modeling as M
@@ -148,3 +150,21 @@ def test_no_model_of_a_single_year(spark):
     out = M.compare_models(yearly(spark, [2000]))
     assert [(r.mse, r.cv_mean) for r in FC.metrics_table(out).collect()] == [(None, None)] * 3
     assert FC.fold_table(out).count() == 15
+
+
+def test_transaction_models_are_fitted_side_by_side_on_evenly_dealt_rows(spark, monkeypatch):
+    together, parts = threading.Barrier(2, timeout=60), []
+
+    class Waiting(LinearRegression):
+        def _fit(self, dataset):
+            parts.append(dataset.rdd.getNumPartitions())
+            together.wait()
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(M, "transaction_estimators", lambda features, label, seed: {
+        name: Waiting(featuresCol=features, labelCol=label) for name in ("one", "two")})
+    rows = spark.range(0, 50_000, 1, 1).selectExpr(
+        "cast(id as string) transaction_id", "id % 100 year", "3.0 * (id % 100) + 1 price_per_sqm")
+    found = M.fit_transaction_models(rows, None).collect()
+    assert parts == [4, 4] and [r.model for r in found] == ["one", "two"]
+    assert all(r.train_rows + r.test_rows == 50_000 and r.rmse < 1e-6 for r in found)
