@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from itertools import product
 
 import numpy as np
 import pytest
@@ -152,5 +154,37 @@ def test_tagger_gradient():
             weight[at] += 1e-3
 
 
+def test_spans_are_those_of_the_likeliest_path():
+    rng = np.random.default_rng(1)
+    found = 0
+    for seed in range(8):
+        model = SpanTagger(1, hidden=4, seed=seed)
+        model.weights["follow"] = rng.normal(0, 1, (3, 3)).astype(np.float32)
+        model.weights["bias"][0] = seed / 2
+        x = rng.integers(32, 120, (20, 5))
+        scores, follow = model._scores(model._states(x)[3]), model.weights["follow"]
+        want = set()
+        for w in range(len(x)):
+            path = max(product(range(3), repeat=5), key=lambda p: sum(scores[t, w, p[t]] for t in range(5))
+                       + sum(follow[a, b] for a, b in zip(p, p[1:])))
+            starts = [t for t in range(5) if path[t] == 1 or path[t] == 2 and (t == 0 or path[t - 1] == 0)]
+            want |= {(w, 0, t, next((u for u in range(t + 1, 5) if path[u] != 2), 5)) for t in starts}
+        assert {s[:4] for s in model.spans(x)} == want
+        found += len(want)
+    assert found
+
+
+def test_reading_keeps_no_gates_of_earlier_steps():
+    x = np.random.default_rng(2).integers(32, 120, (512, 512))
+    model = SpanTagger(4)
+    model.weights["bias"][0] = 20
+    tracemalloc.start()
+    try:
+        assert list(model.spans(x)) == []
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_characters_beyond_ascii_count_as_one():
     assert encoded(["Aé7\U0001f600"], 5).tolist() == [[97, 1, 48, 1, 0]]
